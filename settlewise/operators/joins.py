@@ -5,16 +5,15 @@ Two kinds of key would otherwise pile up in one task:
 - Blank keys (null or empty) never match, yet a plain outer join still
   shuffles them, all to the same partition. Here they bypass the join and come
   out with null right-side columns.
-- A key held by very many right-side rows. Adaptive execution can split a
-  skewed left side of a left outer join, but never the right side. Here such
-  keys are salted: their right rows spread over ``ceil(n / rows_per_bucket)``
-  buckets by a hash of a unique column (deterministic, so a recomputed task
-  sees the same assignment), and each left row with that key is repeated once
-  per bucket. Hot keys join with an inner join (they certainly have partners);
-  all other keys use the ordinary left outer join.
-
-The result equals ``left.join(right, left_key == right_key, "left")`` with
-blank keys never matching.
+- A key held by very many rows on the right side. Adaptive execution can split
+  a skewed partition of either side of an *inner* join, but of a left outer
+  join only the left side. So the matched rows come from an inner join, and
+  the left rows without a partner from an anti join against the right side's
+  distinct keys, which a partial aggregate reduces to one row per key before
+  any shuffle. The union of the three parts equals the left outer join.
+
+Skew splitting needs ``spark.sql.adaptive.enabled`` and
+``spark.sql.adaptive.skewJoin.enabled`` (both on by default).
 """
 
 from __future__ import annotations
@@ -22,61 +21,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Right-side rows per key beyond which a key is split into salted buckets.
-DEFAULT_ROWS_PER_BUCKET = 100_000
-
 
 def _blank(c) -> F.Column:
     return c.isNull() | (c == "")
 
 
-def balanced_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    right_unique: str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-) -> DataFrame:
+def balanced_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON ``left_key = right_key``; blank keys never match.
 
-    ``right_unique`` names a unique, non-null right column used to salt hot
-    keys. Column names of the two sides must not collide.
+    Column names of the two sides must not collide.
     """
     lk, rk = F.col(left_key), F.col(right_key)
     right_cols = right.columns
     null_right = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
 
-    left_blank = left.filter(_blank(lk)).select(*left.columns, *null_right)
     left_keyed = left.filter(~_blank(lk))
     right_keyed = right.filter(~_blank(rk))
 
-    # Keys too big for one task, with their bucket counts. At most
-    # (right rows / rows_per_bucket) keys can qualify, so this stays small.
-    hot = (
-        right_keyed.groupBy(rk.alias("_hot_key"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > rows_per_bucket)
-        .select("_hot_key", F.ceil(F.col("_n") / rows_per_bucket).cast("int").alias("_buckets"))
-    )
-
-    left_tagged = left_keyed.join(hot, lk == F.col("_hot_key"), "left")
-    right_tagged = right_keyed.join(hot, rk == F.col("_hot_key"), "left")
-
-    cold = left_tagged.filter(F.col("_buckets").isNull()).select(*left.columns).join(
-        right_tagged.filter(F.col("_buckets").isNull()).select(*right_cols),
-        lk == rk,
-        "left",
-    )
-
-    left_hot = left_tagged.filter(F.col("_buckets").isNotNull()).select(
-        *left.columns, F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_salt")
-    )
-    right_hot = right_tagged.filter(F.col("_buckets").isNotNull()).select(
-        *right_cols, F.pmod(F.xxhash64(F.col(right_unique)), F.col("_buckets")).cast("int").alias("_rsalt")
-    )
-    hot_joined = left_hot.join(
-        right_hot, (lk == rk) & (F.col("_salt") == F.col("_rsalt")), "inner"
-    ).select(*left.columns, *right_cols)
+    matched = left_keyed.join(right_keyed, lk == rk, "inner")
+    right_keys = right_keyed.select(rk.alias("_right_key")).distinct()
+    unmatched = left_keyed.join(right_keys, lk == F.col("_right_key"), "left_anti").select(*left.columns, *null_right)
+    blank = left.filter(_blank(lk)).select(*left.columns, *null_right)
 
-    return cold.select(*left.columns, *right_cols).unionByName(hot_joined).unionByName(left_blank)
+    columns = [*left.columns, *right_cols]
+    return matched.select(*columns).unionByName(unmatched).unionByName(blank)
