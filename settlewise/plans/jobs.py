@@ -204,3 +204,30 @@ def run_chain_job(ledger_dir: str, transactions_dir: str, cms_dir: str, checkout
     written = bundles.write_bundle(tables, bundle_dir, order)
     extra = spark.createDataFrame([("full_left_join", n_full)], bundles.WRITTEN_SCHEMA)
     return written.unionByName(extra)
+
+
+# ---------------------------------------------------------------- landing export files
+
+def land_workbooks(export_files: DataFrame, landing_dir: str, feeds_to_land) -> DataFrame:
+    """Parse the workbooks of ``feeds_to_land`` and write one landed table per feed.
+
+    Returns the landed rows, reloaded from what was written.
+    """
+    from settlewise.sources import workbooks
+
+    rows = workbooks.workbook_rows(export_files, tuple(feeds_to_land))
+    spark = export_files.sparkSession
+    out = None
+    for feed in feeds_to_land:
+        bundles.write_table(rows.filter(F.col("feed") == feed), landing_dir, feed, _asc("file_name", "sheet_row"))
+        landed = bundles.read_table(spark, landing_dir, feed)
+        out = landed if out is None else out.unionByName(landed)
+    return out
+
+
+def land_delimited(export_files: DataFrame, landing_dir: str, feed: str = "cms") -> DataFrame:
+    """Parse the tab-separated files of ``feed`` and write them as a landed table."""
+    from settlewise.sources import delimited
+
+    bundles.write_table(delimited.scan_delimited(export_files, feed), landing_dir, feed, _asc("file_name", "data_row"))
+    return bundles.read_table(export_files.sparkSession, landing_dir, feed)

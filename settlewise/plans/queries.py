@@ -443,3 +443,43 @@ def reconcile_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.run_chain_job(dirs["ledger"], dirs["transactions"], dirs["cms"], dirs["checkout"], out, spark)
     return bundles.read_table(spark, out, "full_left_join")
 
+
+
+# ---------------------------------------------------------------- export files
+
+EXPORT_FILES = "export_files"
+
+
+def _exports(spark, data_dir):
+    from settlewise.sources.tables import read_table
+
+    return read_table(spark, data_dir, EXPORT_FILES)
+
+
+def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land gateway and transaction workbooks, one table per feed; return the landed rows."""
+    landed = jobs.land_workbooks(_exports(spark, data_dir), _bundle(spark, "landed_workbooks"), ("gateway", "transactions"))
+    return landed.select("file_name", "feed", "sheet_row", "cells")
+
+
+def scan_header_offset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land ledger workbooks (headers on sheet row 24); return the landed rows."""
+    landed = jobs.land_workbooks(_exports(spark, data_dir), _bundle(spark, "landed_ledger"), ("ledger",))
+    return landed.select("file_name", "sheet_row", "cells")
+
+
+def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the tab-separated settlement exports; return the landed rows."""
+    return jobs.land_delimited(_exports(spark, data_dir), _bundle(spark, "landed_cms"))
+
+
+def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from settlewise.sources import exports
+
+    return exports.normalize_headers(_exports(spark, data_dir))
+
+
+def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    from settlewise.sources import exports
+
+    return exports.require_columns(_exports(spark, data_dir))
