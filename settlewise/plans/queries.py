@@ -483,3 +483,58 @@ def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     from settlewise.sources import exports
 
     return exports.require_columns(_exports(spark, data_dir))
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_dirs(spark, name: str, data_dir: str) -> tuple[str, str]:
+    """Output table and checkpoint folders of a stream reading ``data_dir``.
+
+    Keyed by the source folder, so a stream over other input never resumes
+    from this one's progress.
+    """
+    import hashlib
+
+    digest = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
+    base = bundles.output_dir(spark, "streams", name, digest)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def _arriving_table(spark, data_dir: str, name: str):
+    """A landed table read as a stream of arriving files."""
+    from settlewise.sources.tables import table_path
+    from settlewise.streaming.jobs import arriving
+
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    # A one-name glob: the stream source needs a folder or pattern, not a file path.
+    return arriving(spark, f"{path[:-1]}[{path[-1]}]", schema)
+
+
+def stream_checkout_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gateway daily totals kept current by a restartable stream over arriving actions."""
+    from settlewise.streaming import jobs as stream_jobs
+    from settlewise.streaming.upsert import read_upserted
+
+    table, checkpoint = _stream_dirs(spark, "checkout_daily", data_dir)
+    stream_jobs.run_to_end(stream_jobs.checkout_daily_stream(_arriving_table(spark, data_dir, GATEWAY), table, checkpoint))
+    return read_upserted(spark, table)
+
+
+def stream_payment_recon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-payment figures kept current by a restartable stream over arriving actions."""
+    from settlewise.streaming import jobs as stream_jobs
+    from settlewise.streaming.upsert import read_upserted
+
+    table, checkpoint = _stream_dirs(spark, "payment_recon", data_dir)
+    stream_jobs.run_to_end(stream_jobs.payment_recon_stream(_arriving_table(spark, data_dir, GATEWAY), table, checkpoint))
+    return read_upserted(spark, table).select(*reports.PAYMENT_RECON_COLUMNS)
+
+
+def stream_land_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land arriving export files into the raw feed tables, each file once; one row per file."""
+    from settlewise.streaming import jobs as stream_jobs
+
+    landing, checkpoint = _stream_dirs(spark, "land_exports", data_dir)
+    stream_jobs.run_to_end(stream_jobs.land_exports_stream(_arriving_table(spark, data_dir, "export_files"), landing, checkpoint))
+    return stream_jobs.landed_files(spark, landing)

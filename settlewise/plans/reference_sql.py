@@ -452,6 +452,10 @@ EXTRACT_REFERENCE_SQL = _with(
 FROM (SELECT row_id, trim(split_part({_DESC}, '::', 1), {_WS}) AS head FROM gl_raw)"""
 )
 
+# The streams end with exactly the batch reports' rows.
+STREAM_CHECKOUT_DAILY_SQL = CHECKOUT_DAILY_SQL
+STREAM_PAYMENT_RECON_SQL = PAYMENT_RECON_SQL
+
 # Query name -> reference SQL, for every query whose result the SQL states.
 REFERENCE_SQL = {
     name[: -len("_SQL")].lower(): value
