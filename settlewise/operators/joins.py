@@ -2,18 +2,22 @@
 
 Two kinds of key would otherwise pile up in one task:
 
-- Blank keys (null or empty) never match, yet a plain outer join still
-  shuffles them, all to the same partition. Here they bypass the join and come
-  out with null right-side columns.
-- A key held by very many rows on the right side. Adaptive execution can split
-  a skewed partition of either side of an *inner* join, but of a left outer
-  join only the left side. So the matched rows come from an inner join, and
-  the left rows without a partner from an anti join against the right side's
-  distinct keys, which a partial aggregate reduces to one row per key before
-  any shuffle. The union of the three parts equals the left outer join.
-
-Skew splitting needs ``spark.sql.adaptive.enabled`` and
-``spark.sql.adaptive.skewJoin.enabled`` (both on by default).
+- Blank keys (null or empty) never match, yet a plain outer join still sends
+  them all to one partition. Here each blank left row joins on a key of its
+  own, a hash of the row, so they spread evenly, and the join condition keeps
+  them from matching anything.
+- A key held by very many right-side rows. Adaptive execution can split a
+  skewed left side of a left outer join, but never the right side. Keys with
+  more than ``rows_per_bucket`` right rows are therefore salted: their right
+  rows spread over ``ceil(n / rows_per_bucket)`` buckets by a hash of a unique
+  column (deterministic, so a retried task sees the same split), and each
+  left row with such a key is repeated once per bucket. A hot key certainly
+  has partners, so rows that found none only because of the salting are
+  dropped; the result is exactly the left outer join.
+
+The left side is read once, so chained hops do not recompute earlier ones.
+At most (right rows / ``rows_per_bucket``) keys can be hot, which bounds the
+table of hot keys that both sides are joined with.
 """
 
 from __future__ import annotations
@@ -21,27 +25,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Right-side rows per key beyond which the key is split into salted buckets.
+DEFAULT_ROWS_PER_BUCKET = 100_000
+
+# Prefix of the per-row join key given to blank left keys.
+_BLANK_PREFIX = "\u0000blank:"
+
 
 def _blank(c) -> F.Column:
     return c.isNull() | (c == "")
 
 
-def balanced_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+def balanced_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    right_unique: str,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON ``left_key = right_key``; blank keys never match.
 
-    Column names of the two sides must not collide.
+    ``right_unique`` names a unique, non-null right column. Column names of the
+    two sides must not collide.
     """
     lk, rk = F.col(left_key), F.col(right_key)
-    right_cols = right.columns
-    null_right = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
+    left_cols, right_cols = left.columns, right.columns
 
-    left_keyed = left.filter(~_blank(lk))
     right_keyed = right.filter(~_blank(rk))
+    hot = (
+        right_keyed.groupBy(rk.alias("_hot_key"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > rows_per_bucket)
+        .select("_hot_key", F.ceil(F.col("_n") / rows_per_bucket).cast("int").alias("_buckets"))
+    )
 
-    matched = left_keyed.join(right_keyed, lk == rk, "inner")
-    right_keys = right_keyed.select(rk.alias("_right_key")).distinct()
-    unmatched = left_keyed.join(right_keys, lk == F.col("_right_key"), "left_anti").select(*left.columns, *null_right)
-    blank = left.filter(_blank(lk)).select(*left.columns, *null_right)
-
-    columns = [*left.columns, *right_cols]
-    return matched.select(*columns).unionByName(unmatched).unionByName(blank)
+    blank = _blank(lk)
+    own_key = F.concat(F.lit(_BLANK_PREFIX), F.xxhash64(*[F.col(c) for c in left_cols]).cast("string"))
+    left_tagged = (
+        left.withColumn("_blank", blank)
+        .withColumn("_join_key", F.when(F.col("_blank"), own_key).otherwise(lk))
+        .join(hot, F.col("_join_key") == F.col("_hot_key"), "left")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)))
+        .drop("_hot_key")
+    )
+    right_tagged = (
+        right_keyed.join(hot, rk == F.col("_hot_key"), "left")
+        .withColumn("_rsalt", F.pmod(F.xxhash64(F.col(right_unique)), F.coalesce(F.col("_buckets"), F.lit(1))).cast("int"))
+        .drop("_hot_key", "_buckets")
+    )
+    cond = (F.col("_join_key") == rk) & (F.col("_salt") == F.col("_rsalt")) & ~F.col("_blank")
+    joined = left_tagged.join(right_tagged, cond, "left")
+    salting_miss = F.col("_buckets").isNotNull() & F.col(right_unique).isNull()
+    return joined.filter(~salting_miss).select(*left_cols, *right_cols)

@@ -75,6 +75,23 @@ def prepare_feed(raw: DataFrame, name: str) -> DataFrame:
     )
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Hash-partition ``df`` by ``row_id`` when its scan yields too few partitions.
+
+    A feed landed as one large row group is read by a single task, which would
+    then do all the per-row cleaning alone. Below ``min_partitions`` (default:
+    the session's default parallelism) the rows are spread by a hash of
+    ``row_id``, which, unlike a round-robin split, gives the same partitions
+    when a task is retried. A large feed already scans as many partitions, and
+    is left as it is.
+    """
+    spark = df.sparkSession
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted, "row_id")
+
+
+def read_feed(spark: SparkSession, data_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
     """Read one feed table from ``data_dir`` with its declared columns, all as text."""
-    return prepare_feed(read_table(spark, data_dir, name), name)
+    return prepare_feed(spread(read_table(spark, data_dir, name), min_partitions), name)

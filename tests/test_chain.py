@@ -48,13 +48,13 @@ def test_blank_keys_never_match(spark):
     assert len(rows) == 2 and all(r.overall_status == "Partially/Not Matched" for r in rows)
 
 
-def test_balanced_join_equals_plain_left_join(spark):
+def test_balanced_join_equals_plain_left_join_with_hot_keys(spark):
     left = spark.createDataFrame(
         [(i, k) for i, k in enumerate(["hot", "hot", "cold", "none", "", None, "hot2"])], "lid int, lk string"
     )
     right_rows = [(100 + i, "hot") for i in range(57)] + [(200 + i, "hot2") for i in range(9)] + [(300, "cold"), (301, ""), (302, None)]
     right = spark.createDataFrame(right_rows, "rid int, rk string")
-    got = balanced_left_join(left, right, "lk", "rk")
+    got = balanced_left_join(left, right, "lk", "rk", "rid", rows_per_bucket=4)
     want = left.join(right.filter(F.col("rk") != ""), (F.col("lk") == F.col("rk")), "left")
     assert sorted(got.select("lid", "rid").collect()) == sorted(want.select("lid", "rid").collect())
 
