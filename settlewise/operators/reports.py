@@ -222,10 +222,32 @@ def duplicate_way4_ref(clean: DataFrame) -> DataFrame:
     return duplicate_rows(clean.filter(F.col("is_way4_posted") == 1), "way4_ref")
 
 
-def _repeated_rows(clean: DataFrame, key: str) -> DataFrame:
-    """Number of rows whose ``key`` repeats, from per-key counts alone."""
+def repeated_reference_rows(clean: DataFrame) -> DataFrame:
+    """Rows whose authorisation number, capture number or posted reference repeats.
+
+    One scan: each row yields up to three (kind, value) pairs, the posted
+    reference only for posted rows; a single aggregate counts rows per pair
+    (partial aggregation combines a hot value map-side), and a global
+    aggregate sums the counts above one per kind. One row, zeros included.
+    """
+    posted = F.col("is_way4_posted") == 1
+    pairs = F.array(
+        F.struct(F.lit("rrn_auth").alias("kind"), F.col("rrn_auth").alias("value")),
+        F.struct(F.lit("rrn_capt").alias("kind"), F.col("rrn_capt").alias("value")),
+        F.when(posted, F.struct(F.lit("way4_ref").alias("kind"), F.col("way4_ref").alias("value"))),
+    )
+    keys = clean.select(F.explode(F.filter(pairs, lambda p: p.isNotNull())).alias("p")).select("p.kind", "p.value")
+    per_value = keys.groupBy("kind", "value").agg(_count().alias("n"))
     n = F.col("n")
-    return clean.groupBy(key).agg(_count().alias("n")).agg(F.sum(F.when(n > 1, n)).alias("rows"))
+
+    def repeated(kind: str) -> Column:
+        return F.coalesce(F.sum(F.when((F.col("kind") == kind) & (n > 1), n)), F.lit(0)).cast("bigint")
+
+    return per_value.agg(
+        repeated("rrn_auth").alias("duplicate_rrn_auth_rows"),
+        repeated("rrn_capt").alias("duplicate_rrn_capt_rows"),
+        repeated("way4_ref").alias("duplicate_way4_ref_rows"),
+    )
 
 
 def txn_summary(clean: DataFrame) -> DataFrame:
@@ -240,17 +262,10 @@ def txn_summary(clean: DataFrame) -> DataFrame:
         total_rows=F.col("n"), total_amount=F.col("a"), posted_rows=F.col("pn"),
         posted_amount=F.col("pa"), not_posted_rows=F.col("un"), not_posted_amount=F.col("ua"),
     )
-    posted = clean.filter(flag == 1)
-    parts = [
-        main,
-        _metrics(_repeated_rows(clean, "rrn_auth"), duplicate_rrn_auth_rows=F.col("rows")),
-        _metrics(_repeated_rows(clean, "rrn_capt"), duplicate_rrn_capt_rows=F.col("rows")),
-        _metrics(_repeated_rows(posted, "way4_ref"), duplicate_way4_ref_rows=F.col("rows")),
-    ]
     names = ["total_rows", "total_amount", "posted_rows", "posted_amount", "not_posted_rows",
              "not_posted_amount", "duplicate_rrn_auth_rows", "duplicate_rrn_capt_rows",
              "duplicate_way4_ref_rows"]
-    return _total_metrics(parts, names, {"total_amount", "posted_amount", "not_posted_amount"})
+    return _total_metrics([main, repeated_reference_rows(clean)], names, {"total_amount", "posted_amount", "not_posted_amount"})
 
 
 # ---------------------------------------------------------------- CMS
