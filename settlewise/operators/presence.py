@@ -60,6 +60,7 @@ UNION_COLUMNS = (
 
 PRESENCE_COLUMNS = tuple(f.column for f in FEEDS)
 AMOUNT_COLUMNS = tuple(f"{f.column}_amount" for f in FEEDS)
+LABELLED_COLUMNS = ("match_key", *PRESENCE_COLUMNS, *AMOUNT_COLUMNS, "available_count", "match_status")
 
 
 def _feed(group: str) -> Feed:

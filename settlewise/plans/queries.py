@@ -538,3 +538,24 @@ def stream_land_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, checkpoint = _stream_dirs(spark, "land_exports", data_dir)
     stream_jobs.run_to_end(stream_jobs.land_exports_stream(_arriving_table(spark, data_dir, "export_files"), landing, checkpoint))
     return stream_jobs.landed_files(spark, landing)
+
+
+def stream_presence_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The presence match kept current by restartable streams over the four arriving feeds."""
+    from settlewise.streaming import jobs as stream_jobs
+    from settlewise.streaming import presence as stream_presence
+    from settlewise.streaming.upsert import read_upserted
+
+    table, checkpoint = _stream_dirs(spark, "presence_matrix", data_dir)
+    deltas_dir, deltas_checkpoint = f"{table}_ledger_deltas", f"{checkpoint}_ledger_deltas"
+    ledger = _arriving_table(spark, data_dir, LEDGER)
+    stream_jobs.run_to_end(stream_presence.start_ledger_deltas(ledger, deltas_dir, deltas_checkpoint))
+    deltas = spark.readStream.schema(stream_presence.LEDGER_DELTA_SCHEMA).parquet(deltas_dir)
+    changes = stream_presence.presence_changes(
+        deltas,
+        _arriving_table(spark, data_dir, GATEWAY),
+        _arriving_table(spark, data_dir, TRANSACTIONS),
+        _arriving_table(spark, data_dir, CMS),
+    )
+    stream_jobs.run_to_end(stream_presence.start_presence(changes, table, checkpoint))
+    return read_upserted(spark, table).select(*presence.LABELLED_COLUMNS)

@@ -455,6 +455,7 @@ FROM (SELECT row_id, trim(split_part({_DESC}, '::', 1), {_WS}) AS head FROM gl_r
 # The streams end with exactly the batch reports' rows.
 STREAM_CHECKOUT_DAILY_SQL = CHECKOUT_DAILY_SQL
 STREAM_PAYMENT_RECON_SQL = PAYMENT_RECON_SQL
+STREAM_PRESENCE_MATRIX_SQL = RECONCILE_PRESENCE_SQL
 
 # Query name -> reference SQL, for every query whose result the SQL states.
 REFERENCE_SQL = {

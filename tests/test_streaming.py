@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+from decimal import Decimal
 import os
 import tempfile
 
@@ -75,3 +76,46 @@ def test_daily_and_payment_streams_match_batch_after_restart(spark):
     _land(spark, landing, "part_late", late)
     run()
     check()
+
+
+def test_presence_stream_matches_batch_with_late_lower_row_id(spark):
+    from settlewise.operators import presence
+    from settlewise.streaming import presence as stream_presence
+
+    base = tempfile.mkdtemp(prefix="settlewise-presence-")
+    dirs = {n: os.path.join(base, n) for n in ("gl_lines", "gateway_actions", "txn_log", "cms_postings")}
+    ledger_line = {"account": "1", "description": "401-T-00000001::first", "credit": "5", "gl_date": "2024-07-01"}
+    gl_parts = [
+        [dict(ledger_line, row_id=10, debit="7"), {"row_id": 11, "account": "2", "description": "401-T-00000002::x", "debit": "3"}],
+        # Same line exported again with a lower row_id and another reference after the prefix.
+        [dict(ledger_line, row_id=4, description="401-T-00000001-9::late", debit="1"), {"row_id": 12, "invoice_description": "Total"}],
+        [{"row_id": 13}],
+    ]
+    gw_parts = [[{"row_id": 1, "reference": "401-T-00000001 ", "payment_id": "p", "action_type": "Capture",
+                  "response_description": "Approved", "amount": "5"}],
+                [{"row_id": 2, "reference": None, "payment_id": "q", "action_type": "Refund", "amount": "1"}]]
+    tx_parts = [[{"row_id": 1, "contract_number": "401-T-00000002", "amount": "3"}], [{"row_id": 2, "contract_number": " 401-T-00000001-9", "amount": "x"}]]
+    cms_parts = [[{"row_id": 1, "target_number": "401-T-00000003", "settl_amount": '"1,000.00"'}]]
+    parts = {"gl_lines": gl_parts, "gateway_actions": gw_parts, "txn_log": tx_parts, "cms_postings": cms_parts}
+    for name, chunks in parts.items():
+        for i, rows in enumerate(chunks):
+            raw_feed(spark, name, rows).write.parquet(os.path.join(dirs[name], f"part{i}"))
+    schemas = {n: raw_feed(spark, n, [{}]).schema for n in parts}
+
+    def src(name):
+        return jobs.arriving(spark, dirs[name] + "/*", schemas[name], max_files_per_trigger=1)
+
+    table, ck = os.path.join(base, "table"), os.path.join(base, "ck")
+    jobs.run_to_end(stream_presence.start_ledger_deltas(src("gl_lines"), table + "_d", ck + "_d"))
+    deltas = spark.readStream.schema(stream_presence.LEDGER_DELTA_SCHEMA).parquet(table + "_d")
+    changes = stream_presence.presence_changes(deltas, src("gateway_actions"), src("txn_log"), src("cms_postings"))
+    jobs.run_to_end(stream_presence.start_presence(changes, table, ck))
+
+    batch_union = presence.union_raw_feeds(*[raw_feed(spark, n, [r for chunk in parts[n] for r in chunk]) for n in parts], with_details=False)
+    cols = list(presence.LABELLED_COLUMNS)
+    want = _sorted(presence.reconcile_presence(batch_union), cols)
+    got = _sorted(read_upserted(spark, table), cols)
+    assert got == want
+    # The late line with the lower row_id displaced the first: debit 1 - credit 5, not 7 - 5.
+    first = [r for r in read_upserted(spark, table).collect() if r.match_key == "401-T-00000001"][0]
+    assert (first.gl, first.checkout, first.gl_amount) == (1, 1, Decimal("-4"))
