@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Right-side rows per key beyond which the key is split into salted buckets.
 DEFAULT_ROWS_PER_BUCKET = 100_000
@@ -32,8 +33,12 @@ DEFAULT_ROWS_PER_BUCKET = 100_000
 _BLANK_PREFIX = "\u0000blank:"
 
 
-def _blank(c) -> F.Column:
-    return c.isNull() | (c == "")
+def _blank(df: DataFrame, name: str) -> F.Column:
+    """Null, or empty for a text key."""
+    c = F.col(name)
+    if isinstance(df.schema[name].dataType, StringType):
+        return c.isNull() | (c == "")
+    return c.isNull()
 
 
 def balanced_left_join(
@@ -42,25 +47,30 @@ def balanced_left_join(
     left_key: str,
     right_key: str,
     right_unique: str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON ``left_key = right_key``; blank keys never match.
 
     ``right_unique`` names a unique, non-null right column. Column names of the
-    two sides must not collide.
+    two sides must not collide. ``rows_per_bucket=None`` turns salting off, for
+    a right side whose keys are unique.
     """
-    lk, rk = F.col(left_key), F.col(right_key)
+    # Keys are compared as text, so a blank left row's own key (text) fits any key type.
+    lk, rk = F.col(left_key).cast("string"), F.col(right_key).cast("string")
     left_cols, right_cols = left.columns, right.columns
 
-    right_keyed = right.filter(~_blank(rk))
-    hot = (
-        right_keyed.groupBy(rk.alias("_hot_key"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > rows_per_bucket)
-        .select("_hot_key", F.ceil(F.col("_n") / rows_per_bucket).cast("int").alias("_buckets"))
-    )
+    right_keyed = right.filter(~_blank(right, right_key))
+    if rows_per_bucket is None:
+        hot = right_keyed.select(rk.alias("_hot_key"), F.lit(1).alias("_buckets")).filter(F.lit(False))
+    else:
+        hot = (
+            right_keyed.groupBy(rk.alias("_hot_key"))
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .filter(F.col("_n") > rows_per_bucket)
+            .select("_hot_key", F.ceil(F.col("_n") / rows_per_bucket).cast("int").alias("_buckets"))
+        )
 
-    blank = _blank(lk)
+    blank = _blank(left, left_key)
     own_key = F.concat(F.lit(_BLANK_PREFIX), F.xxhash64(*[F.col(c) for c in left_cols]).cast("string"))
     left_tagged = (
         left.withColumn("_blank", blank)
