@@ -23,10 +23,14 @@ def _asc(*cols: str):
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
-def stage_clean_data(clean: DataFrame, bundle_dir: str) -> DataFrame:
-    """Write clean rows as the bundle's stage table and reload them with their types."""
+def stage_clean_data(clean: DataFrame, bundle_dir: str, ordered: bool = True) -> DataFrame:
+    """Write clean rows as the bundle's stage table and reload them with their types.
+
+    ``ordered`` writes them in file order (by ``row_id``), for tables people
+    read; stages only other jobs read skip that sort.
+    """
     schema = clean.schema
-    bundles.write_table(clean, bundle_dir, CLEAN_DATA, order_by=_asc("row_id"))
+    bundles.write_table(clean, bundle_dir, CLEAN_DATA, order_by=_asc("row_id") if ordered else None)
     return bundles.read_table(clean.sparkSession, bundle_dir, CLEAN_DATA, schema)
 
 

@@ -279,7 +279,17 @@ def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_presence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One labelled row per payment reference across the four feeds."""
+    """The presence job: clean the four raw feeds, match them, write the presence bundle.
+
+    Returns the written ``match_status_all`` table: one labelled row per
+    payment reference with flags, amounts per feed and feed count.
+    """
+    bundle = _bundle(spark, "presence")
+    jobs.run_presence_job(*_raw_feeds(spark, data_dir), bundle)
+    return bundles.read_table(spark, bundle, "match_status_all").select(*presence.LABELLED_COLUMNS)
+
+
+def _labelled(spark, data_dir) -> DataFrame:
     return presence.reconcile_presence(_union(spark, data_dir, with_details=False))
 
 
@@ -301,11 +311,11 @@ def amount_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return presence.match_buckets(reconcile_presence(spark, data_dir))
+    return presence.match_buckets(_labelled(spark, data_dir))
 
 
 def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return presence.match_summary(reconcile_presence(spark, data_dir))
+    return presence.match_summary(_labelled(spark, data_dir))
 
 
 def pairwise_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,7 +448,7 @@ def reconcile_chain(spark: SparkSession, data_dir: str) -> DataFrame:
         ("checkout", _checkout(spark, data_dir)),
     ):
         dirs[name] = _bundle(spark, f"chain_stage_{name}")
-        jobs.stage_clean_data(clean, dirs[name])
+        jobs.stage_clean_data(clean, dirs[name], ordered=False)
     out = _bundle(spark, "chain")
     jobs.run_chain_job(dirs["ledger"], dirs["transactions"], dirs["cms"], dirs["checkout"], out, spark)
     return bundles.read_table(spark, out, "full_left_join")

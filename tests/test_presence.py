@@ -84,6 +84,10 @@ def test_approx_counts_within_five_percent(spark, small_dir):
         assert abs(r.approx_unique_recon_keys - exact_keys[r.report_name]) <= 0.05 * exact_keys[r.report_name]
 
 
-def test_one_exchange_from_union_to_matrix(spark, small_dir):
-    plan = queries.reconcile_presence(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+def test_plan_has_two_exchanges_and_no_python(spark, small_dir):
+    """Ledger dedup (limited to one row per key before its shuffle) and the match aggregate."""
+    df = presence.reconcile_presence(queries._union(spark, small_dir, with_details=False))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "WindowGroupLimit" in plan and "Partial" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
