@@ -239,29 +239,47 @@ def source_coverage(matrix: DataFrame) -> DataFrame:
     return matrix.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
-def source_totals(union: DataFrame) -> DataFrame:
-    """Per feed present: rows, total amount and exact distinct recon keys."""
-    return union.groupBy("report_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        sum0("amount").alias("total_amount"),
-        F.count_distinct("recon_key").alias("unique_recon_keys"),
+def recon_key_counts(union: DataFrame) -> DataFrame:
+    """Rows and amount per (feed, recon key): one exchange, combined map-side."""
+    return union.groupBy("report_name", "recon_key").agg(
+        F.count(F.lit(1)).alias("_rows"), sum0("amount").alias("_amount")
+    )
+
+
+def _totals_by_feed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("report_name").agg(
+        F.sum("_rows").cast("bigint").alias("rows"),
+        sum0("_amount").alias("total_amount"),
+        F.count(F.lit(1)).alias("unique_recon_keys"),
     )
 
 
+def source_totals(union: DataFrame) -> DataFrame:
+    """Per feed present: rows, total amount and exact distinct recon keys.
+
+    Counting the (feed, key) groups gives the distinct count without Spark's
+    distinct-aggregate rewrite, which would copy every row once per aggregate.
+    """
+    return _totals_by_feed(recon_key_counts(union))
+
+
 def source_grand_total(union: DataFrame) -> DataFrame:
     """Per-feed totals plus a ``Grand Total`` row, present even with no rows.
 
-    The grand total's distinct count is over all feeds together, so a key held
-    by two feeds counts once. A global aggregate always yields one row, which a
-    rollup would not on empty input.
+    Both come from the same (feed, key) groups. The grand total's distinct
+    count is over all feeds together, so a key held by two feeds counts once.
+    A global aggregate always yields one row, which a rollup would not on
+    empty input.
     """
-    total = union.agg(
+    pairs = recon_key_counts(union)
+    per_key = pairs.groupBy("recon_key").agg(F.sum("_rows").alias("_rows"), F.sum("_amount").alias("_amount"))
+    total = per_key.agg(
         F.lit("Grand Total").alias("report_name"),
-        F.count(F.lit(1)).alias("rows"),
-        sum0("amount").alias("total_amount"),
-        F.count_distinct("recon_key").alias("unique_recon_keys"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
+        sum0("_amount").alias("total_amount"),
+        F.count(F.lit(1)).alias("unique_recon_keys"),
     )
-    return source_totals(union).unionByName(total)
+    return _totals_by_feed(pairs).unionByName(total)
 
 
 def approx_source_totals(union: DataFrame, rsd: float = 0.01) -> DataFrame:
