@@ -66,3 +66,21 @@ def test_missing_action_date_column_stops_the_gateway_job(spark, small_dir):
     with pytest.raises(MissingColumnsError) as err:
         jobs.run_checkout_job(raw, os.path.join(tempfile.mkdtemp(prefix="settlewise-bundle-"), "x"))
     assert "action_date_utc" in str(err.value) and "reference" in str(err.value)
+
+
+def test_ledger_and_transaction_jobs_match_queries(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="settlewise-bundle-")
+    ledger = _counts(jobs.run_ledger_job(read_feed(spark, small_dir, "gl_lines"), os.path.join(out, "gl")))
+    assert ledger == {"summary": 1, "by_source": queries.gl_by_source(spark, small_dir).count(),
+                      "clean_data": queries.clean_ledger(spark, small_dir).count()}
+    txn = _counts(jobs.run_transaction_job(read_feed(spark, small_dir, "txn_log"), os.path.join(out, "tx")))
+    split = queries.posting_split(spark, small_dir)
+    assert txn["posted"] == split.filter("posting_status = 'Posted'").count()
+    assert txn["not_posted"] == split.filter("posting_status = 'Not Posted'").count()
+    assert txn["duplicate_way4ref"] == queries.duplicate_way4_ref(spark, small_dir).count()
+    assert len(txn) == 10
+
+
+def test_ordered_report_puts_grand_total_last(spark, small_dir):
+    rows = [r.report_name for r in queries.ordered_report(spark, small_dir).collect()]
+    assert rows[-1] == "Grand Total" and rows[:-1] == sorted(rows[:-1])

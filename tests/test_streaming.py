@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime
 from decimal import Decimal
 import os
 import tempfile
@@ -119,3 +120,41 @@ def test_presence_stream_matches_batch_with_late_lower_row_id(spark):
     # The late line with the lower row_id displaced the first: debit 1 - credit 5, not 7 - 5.
     first = [r for r in read_upserted(spark, table).collect() if r.match_key == "401-T-00000001"][0]
     assert (first.gl, first.checkout, first.gl_amount) == (1, 1, Decimal("-4"))
+
+
+def test_export_landing_lands_each_file_once_across_batches_and_restarts(spark):
+    from test_sources import EXPORT_SCHEMA, build_workbook
+
+    from settlewise.sources import delimited, workbooks
+
+    base = tempfile.mkdtemp(prefix="settlewise-landing-")
+    arriving_dir = os.path.join(base, "arriving")
+    # Made-up export files for the test.
+    book = build_workbook({"in": {1: ["Reference", "Payment ID", "Action ID", "Action Type", "Response Description",
+                                      "Payment Method Name", "Currency Symbol", "Amount", "Action Date UTC"],
+                                  2: ["401-T-1", "pay_1", "act_1", "Capture", "Approved", "Visa", "USD", 10, "2024-07-01"],
+                                  3: ["401-T-2", "pay_2"]}})
+    tsv = "TARGET_NUMBER\tSETTL_AMOUNT\tTRANS_DATE\tTRANS_TYPE\n401-T-1\t10.00\t1/07/24 1:00\tPayment\n".encode("utf-8")
+    when = datetime.datetime(2024, 10, 1)
+    first = [("gw_1.xlsx", "gateway", when, len(book), bytearray(book)), ("cms_1.txt", "cms", when, len(tsv), bytearray(tsv))]
+    spark.createDataFrame(first, EXPORT_SCHEMA).write.parquet(os.path.join(arriving_dir, "b1"))
+    landing, ck = os.path.join(base, "landed"), os.path.join(base, "ck")
+    schema = spark.read.parquet(os.path.join(arriving_dir, "b1")).schema
+
+    def run():
+        src = jobs.arriving(spark, arriving_dir + "/*", schema, max_files_per_trigger=1)
+        jobs.run_to_end(jobs.land_exports_stream(src, landing, ck))
+
+    run()
+    # The gateway file is seen again in a later batch, next to a new CMS file.
+    again = [first[0], ("cms_2.txt", "cms", when, len(tsv), bytearray(tsv))]
+    spark.createDataFrame(again, EXPORT_SCHEMA).write.parquet(os.path.join(arriving_dir, "b2"))
+    run()
+    run()
+    landed = {r.file_name: r.data_rows for r in jobs.landed_files(spark, landing).collect()}
+    files = spark.createDataFrame(first + again[1:], EXPORT_SCHEMA)
+    expected = {r.file_name: r["count"] for r in workbooks.scan_workbooks(files).groupBy("file_name").count().collect()}
+    expected.update({r.file_name: r["count"] for r in delimited.scan_delimited(files).groupBy("file_name").count().collect()})
+    assert landed == expected == {"gw_1.xlsx": 2, "cms_1.txt": 1, "cms_2.txt": 1}
+    assert spark.read.parquet(os.path.join(landing, "gateway")).count() == 2
+    assert spark.read.parquet(os.path.join(landing, "cms")).count() == 2
