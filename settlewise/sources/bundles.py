@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -66,8 +67,19 @@ def read_table(spark: SparkSession, bundle_dir: str, table: str, schema: StructT
     return reader.parquet(table_dir(bundle_dir, table))
 
 
+# Tables of one bundle written at the same time; each write is itself a parallel job.
+CONCURRENT_WRITES = 4
+
+
 def write_bundle(tables: dict[str, DataFrame], bundle_dir: str, order: dict | None = None) -> DataFrame:
-    """Write every table of a bundle; return one row per table with the rows written."""
+    """Write every table of a bundle; return one row per table with the rows written.
+
+    The tables are independent, so their write jobs are submitted from a few
+    threads at once and small tables do not leave the cluster idle in turn.
+    """
     spark = next(iter(tables.values())).sparkSession
-    written = [(name, write_table(df, bundle_dir, name, (order or {}).get(name))) for name, df in tables.items()]
+    order = order or {}
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        counts = {name: pool.submit(write_table, df, bundle_dir, name, order.get(name)) for name, df in tables.items()}
+        written = [(name, future.result()) for name, future in counts.items()]
     return spark.createDataFrame(written, WRITTEN_SCHEMA)
