@@ -1,0 +1 @@
+"""Inputs and outputs: landed feed tables, export-file readers and report bundles."""

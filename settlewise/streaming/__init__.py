@@ -1,0 +1 @@
+"""Restartable streaming versions of the gateway, presence and landing jobs."""

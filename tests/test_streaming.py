@@ -158,3 +158,16 @@ def test_export_landing_lands_each_file_once_across_batches_and_restarts(spark):
     assert landed == expected == {"gw_1.xlsx": 2, "cms_1.txt": 1, "cms_2.txt": 1}
     assert spark.read.parquet(os.path.join(landing, "gateway")).count() == 2
     assert spark.read.parquet(os.path.join(landing, "cms")).count() == 2
+
+
+def test_upsert_replay_is_idempotent_and_null_keys_are_keys(spark):
+    from settlewise.streaming.upsert import upsert
+
+    table = os.path.join(tempfile.mkdtemp(prefix="settlewise-upsert-"), "t")
+    first = spark.createDataFrame([(None, 1), ("2024-08-01", 2), ("2024-08-02", 3)], "day string, n int")
+    upsert(first, table, ["day"], buckets=4)
+    change = spark.createDataFrame([(None, 10), ("2024-08-02", 30), ("2024-08-03", 4)], "day string, n int")
+    upsert(change, table, ["day"], buckets=4)
+    upsert(change, table, ["day"], buckets=4)  # a replayed batch
+    got = collections.Counter(tuple(r) for r in read_upserted(spark, table).select("day", "n").collect())
+    assert got == collections.Counter([(None, 10), ("2024-08-01", 2), ("2024-08-02", 30), ("2024-08-03", 4)])
