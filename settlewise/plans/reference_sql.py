@@ -457,6 +457,59 @@ STREAM_CHECKOUT_DAILY_SQL = CHECKOUT_DAILY_SQL
 STREAM_PAYMENT_RECON_SQL = PAYMENT_RECON_SQL
 STREAM_PRESENCE_MATRIX_SQL = RECONCILE_PRESENCE_SQL
 
+# Rows the chain job writes, by their identifying columns; the written table
+# carries further feed columns after these.
+RECONCILE_CHAIN_SQL = _with("SELECT * FROM chain_flags")
+
+# Same rows as the per-feed totals with the grand total; the order is checked by tests.
+ORDERED_REPORT_SQL = SOURCE_GRAND_TOTAL_SQL
+
+# The reloaded stage table holds exactly the clean gateway rows.
+SCAN_STAGE_OUTPUT_SQL = CLEAN_CHECKOUT_SQL
+
+
+def _written_tables(tables) -> str:
+    """(table, rows) for a bundle: each table's row count from its own reference SQL."""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS \"table\", CAST((SELECT count(*) FROM ({sql})) AS BIGINT) AS rows" for name, sql in tables
+    )
+
+
+def _bucket(name: str) -> str:
+    return f"SELECT * FROM ({MATCH_BUCKETS_SQL}) WHERE bucket = '{name}'"
+
+
+def _posting(status: str) -> str:
+    return f"SELECT * FROM ({POSTING_SPLIT_SQL}) WHERE posting_status = '{status}'"
+
+
+LEDGER_REPORT_SQL = _written_tables([
+    ("summary", GL_SUMMARY_SQL), ("by_source", GL_BY_SOURCE_SQL), ("clean_data", CLEAN_LEDGER_SQL),
+])
+CHECKOUT_REPORT_SQL = _written_tables([
+    ("summary", CHECKOUT_SUMMARY_SQL), ("payment_recon", PAYMENT_RECON_SQL),
+    ("unmatched_captures", UNMATCHED_CAPTURES_SQL), ("unmatched_refunds", UNMATCHED_REFUNDS_SQL),
+    ("by_action_type", CHECKOUT_BY_ACTION_TYPE_SQL), ("by_payment_method", CHECKOUT_BY_PAYMENT_METHOD_SQL),
+    ("daily_summary", CHECKOUT_DAILY_SQL), ("clean_data", CLEAN_CHECKOUT_SQL),
+])
+TRANSACTION_REPORT_SQL = _written_tables([
+    ("summary", TXN_SUMMARY_SQL), ("by_posting_status", TXN_BY_POSTING_STATUS_SQL),
+    ("by_payment_type", TXN_BY_PAYMENT_TYPE_SQL), ("daily_summary", TXN_DAILY_SQL),
+    ("posted", _posting("Posted")), ("not_posted", _posting("Not Posted")),
+    ("duplicate_rrnauth", DUPLICATE_RRN_AUTH_SQL), ("duplicate_rrncapt", DUPLICATE_RRN_CAPT_SQL),
+    ("duplicate_way4ref", DUPLICATE_WAY4_REF_SQL), ("clean_data", CLEAN_TRANSACTIONS_SQL),
+])
+CMS_REPORT_SQL = _written_tables([
+    ("summary", CMS_SUMMARY_SQL), ("by_transaction_type", CMS_BY_TRANSACTION_TYPE_SQL),
+    ("daily_summary", CMS_DAILY_SQL), ("duplicate_targets", DUPLICATE_TARGETS_SQL), ("clean_data", CLEAN_CMS_SQL),
+])
+WRITE_REPORT_BUNDLE_SQL = _written_tables([
+    ("summary", SOURCE_GRAND_TOTAL_SQL), ("pairwise_summary", PAIRWISE_MATCH_SUMMARY_SQL),
+    ("match_status_all", RECONCILE_PRESENCE_SQL), ("matched_all", _bucket("Matched_All")),
+    ("partial_matches", _bucket("Partial_Matches")), ("completely_not_matched", _bucket("Completely_Not_Matched")),
+    ("all_clean_data", UNION_FEEDS_SQL), ("match_summary", MATCH_SUMMARY_SQL), ("source_coverage", SOURCE_COVERAGE_SQL),
+])
+
 # Query name -> reference SQL, for every query whose result the SQL states.
 REFERENCE_SQL = {
     name[: -len("_SQL")].lower(): value
