@@ -83,3 +83,20 @@ def test_suffixes_only_on_collisions():
     # Hop 1 already renamed both export_file columns, so the CMS one no longer collides.
     assert names["cms"]["export_file"] == "export_file"
     assert names["checkout"]["PREFIX"] == "PREFIX_Checkout" and names["checkout"]["reference"] == "reference"
+
+
+def test_wide_chain_attaches_each_feed_row_by_id(spark, small_dir):
+    from settlewise.plans import queries
+
+    wide = queries.join_suffixes(spark, small_dir).collect()
+    keys = queries.chain_buckets(spark, small_dir)
+    assert len(wide) == keys.count()
+    ledger = {r.row_id: r.amount for r in queries.clean_ledger(spark, small_dir).collect()}
+    txn = {r.row_id: (r.amount, r.way4_ref) for r in queries.clean_transactions(spark, small_dir).collect()}
+    cms = {r.row_id: r.settl_amount for r in queries.clean_cms(spark, small_dir).collect()}
+    gw = {r.row_id: r.settlement_amount for r in queries.clean_checkout(spark, small_dir).collect()}
+    for r in wide:
+        assert r.amount_GL == ledger[r.gl_row_id]
+        assert (r.amount_Transaction, r.way4_ref) == (txn.get(r.txn_row_id, (None, None)))
+        assert r.settl_amount == cms.get(r.cms_row_id)
+        assert r.settlement_amount == gw.get(r.checkout_row_id)
