@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 WRITTEN_SCHEMA = StructType([StructField("table", StringType(), False), StructField("rows", LongType(), False)])
@@ -52,13 +54,16 @@ def write_table(df: DataFrame, bundle_dir: str, table: str, order_by=None) -> in
     """Overwrite one table of a bundle and return the number of rows written.
 
     ``order_by`` sorts the written rows (a global sort by range partitioning),
-    for tables that are read by people in order. The count comes from the
-    written files' metadata, not from recomputing the input.
+    for tables that are read by people in order. The row count is observed
+    while the write runs, so it costs no extra job.
     """
     path = table_dir(bundle_dir, table)
+    observed = Observation(f"rows_written_{uuid.uuid4().hex}")
+    # Observe after the sort: a global sort first samples its input in a
+    # separate pass, which must not add to the count.
     out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    out.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(observed.get["rows"])
 
 
 def read_table(spark: SparkSession, bundle_dir: str, table: str, schema: StructType | None = None) -> DataFrame:
