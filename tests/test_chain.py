@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from builders import raw_feed
@@ -100,3 +102,19 @@ def test_wide_chain_attaches_each_feed_row_by_id(spark, small_dir):
         assert (r.amount_Transaction, r.way4_ref) == (txn.get(r.txn_row_id, (None, None)))
         assert r.settl_amount == cms.get(r.cms_row_id)
         assert r.settlement_amount == gw.get(r.checkout_row_id)
+
+
+def test_forced_salting_on_real_rows_equals_plain_left_join(spark, small_dir):
+    from settlewise.plans import queries
+
+    ledger, transactions, cms, checkout = queries._chain_inputs(spark, small_dir)
+    hop2 = chain.chain_cms(chain.chain_gl_transactions(ledger, transactions), cms)
+    right = checkout.select(F.col("row_id").alias("checkout_row_id"), F.col("reference").alias("checkout_reference"))
+    salted = balanced_left_join(hop2, right, "way4_ref", "checkout_reference", "checkout_row_id", rows_per_bucket=2)
+    plain = hop2.join(
+        right.filter(F.col("checkout_reference") != ""),
+        (F.col("way4_ref") == F.col("checkout_reference")) & (F.col("way4_ref") != ""),
+        "left",
+    )
+    cols = ["gl_row_id", "txn_row_id", "cms_row_id", "checkout_row_id"]
+    assert Counter(map(tuple, salted.select(*cols).collect())) == Counter(map(tuple, plain.select(*cols).collect()))
