@@ -21,6 +21,7 @@ import os
 import re
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +33,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 
 # A word with the signs before it, or the signs at the end of a text or before white space.
 _PIECE = re.compile(r"(?:[^\w\s]|_)*[^\W_]+|(?:[^\w\s]|_)+")
-# Special tokens, separators that Python alone takes for white space, and a letter whose lower case depends on its place.
-_WHOLE = re.compile("<\\||[\x1c-\x1fΣ]")
+# Marks of special tokens, separators that Python alone takes for white space, and a letter whose lower case depends on its place.
+_WHOLE = ("<|", "\x1c", "\x1d", "\x1e", "\x1f", "Σ")
 # From the first to the last white space of a chunk.
 _BETWEEN = re.compile(rb"[ \t\n\r](?:.*[ \t\n\r])?", re.S)
 _PROBE = "It's  a B-2 test,\tOK?? (the Étude_1½) don't\nüber cafés!!"
@@ -45,6 +46,38 @@ def tokenizer_json(path: str | None = None) -> str:
         return f.read()
 
 
+def _byte_letters() -> dict[int, int]:
+    """The printable character by which byte-level BPE writes each byte: itself if printable, else one from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: 0x100 + i for i, b in enumerate(others)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
+class _KnownWords(dict):
+    """Word to the bytes of its ids, encoded when first asked for and remembered up to a limit."""
+
+    def __init__(self, tokenizer, limit: int):
+        super().__init__()
+        self.tokenizer, self.limit = tokenizer, limit
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= self.limit:
+            self.clear()
+        if word.isalpha():  # one word for the model, which needs no splitting
+            letters = word if word.isascii() else word.encode("utf-8").decode("latin-1").translate(_BYTE_LETTERS)
+            ids = [t.id for t in self.tokenizer.model.tokenize(letters)]
+        elif len(pieces := _PIECE.findall(word)) > 1:
+            value = self[word] = b"".join(map(self.__getitem__, pieces))
+            return value
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        value = self[word] = array("I", ids).tobytes()
+        return value
+
+
 class PieceEncoder:
     """Encodes texts word by word, each distinct word once while it is remembered."""
 
@@ -54,32 +87,19 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.remembered, self.known = remembered, {}
-        self.by_word = False
-        self.by_word = np.array_equal(self._pieces(_PROBE.lower()), self._whole(_PROBE))
+        self.known = _KnownWords(self.tokenizer, remembered)
+        self.by_word = np.array_equal(self.words(_PROBE), self._whole(_PROBE))
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def _piece(self, piece: str) -> list[int]:
-        if piece.isascii() and piece.isalpha():  # one word, which the model alone can take
-            return [t.id for t in self.tokenizer.model.tokenize(piece)]
-        return self.tokenizer.encode(piece, add_special_tokens=False).ids
-
-    def _pieces(self, lowered: str) -> np.ndarray:
-        known, ids = self.known, []
-        for piece in _PIECE.findall(lowered):
-            found = known.get(piece)
-            if found is None:
-                if len(known) >= self.remembered:
-                    known.clear()
-                found = known[piece] = self._piece(piece)
-            ids += found
-        return np.array(ids, np.uint32)
+    def words(self, text: str) -> np.ndarray:
+        """The ids of the words of ``text``, each taken by itself."""
+        return np.frombuffer(b"".join(map(self.known.__getitem__, text.lower().split())), np.uint32)
 
     def splittable(self, text: str) -> bool:
         """Whether the ids of ``text`` are those of its words one after the other."""
-        if not self.by_word or _WHOLE.search(text):
+        if not self.by_word or any(mark in text for mark in _WHOLE):
             return False
         return text.isascii() or (
             unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", text.lower())
@@ -89,7 +109,7 @@ class PieceEncoder:
         """The ids that the tokenizer gives for the whole text, without special tokens added."""
         if not text:
             return np.empty(0, np.uint32)
-        return self._pieces(text.lower()) if self.splittable(text) else self._whole(text)
+        return self.words(text) if self.splittable(text) else self._whole(text)
 
     def decode(self, ids: np.ndarray) -> str:
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
@@ -115,8 +135,8 @@ def chunks(data: bytes, bits: int = 9) -> list[bytes]:
 class ChunkEncoder:
     """Encodes texts from remembered chunks and repairs the joins."""
 
-    def __init__(self, encode: PieceEncoder, remembered: int = 50_000):
-        self.encode, self.remembered = encode, remembered
+    def __init__(self, words: PieceEncoder, remembered: int = 50_000):
+        self.words, self.remembered = words, remembered
         self.known: dict[bytes, tuple[bytes, np.ndarray | None, bytes]] = {}
 
     def _chunk(self, chunk: bytes) -> tuple[bytes, np.ndarray | None, bytes]:
@@ -124,11 +144,11 @@ class ChunkEncoder:
         span = _BETWEEN.search(chunk)
         if span is None:
             return chunk, None, b""
-        return chunk[: span.start()], self.encode.encode(span[0].decode("utf-8")), chunk[span.end() :]
+        return chunk[: span.start()], self.words.words(span[0].decode("utf-8")), chunk[span.end() :]
 
     def ids(self, text: str | None) -> np.ndarray:
-        if not text or not self.encode.splittable(text):
-            return self.encode.encode(text)
+        if not text or not self.words.splittable(text):
+            return self.words.encode(text)
         parts, open_span = [], b""
         for chunk in chunks(text.encode("utf-8")):
             found = self.known.get(chunk)
@@ -139,9 +159,9 @@ class ChunkEncoder:
             head, core, tail = found
             open_span += head
             if core is not None:
-                parts += [self.encode.encode(open_span.decode("utf-8")), core]
+                parts += [self.words.words(open_span.decode("utf-8")), core]
                 open_span = tail
-        return np.concatenate([*parts, self.encode.encode(open_span.decode("utf-8"))])
+        return np.concatenate([*parts, self.words.words(open_span.decode("utf-8"))])
 
 
 def _by_shared_chunk(documents: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ the walk; it is repeated until two windows at the allowed distance agree in one
 sample with the wanted probability. Each candidate is then checked by its exact
 edit distance in words.
 
-Windows have the size of an item. Only those are embedded that share three words
-in a row with it: at the allowed distance no passage can lack such a run, so
-nothing is lost. Items under three words are too short to tell and never match.
+Windows have the size of an item. Only those are embedded that share enough runs
+of three words with it: each edit breaks at most three of an item's runs, so a
+passage at the allowed distance keeps the others and nothing is lost. Items under
+three words are too short to tell and never match.
 Null and empty texts match nothing.
 """
 
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlewise.llm.words import WordHashes, mix, runs
+from settlewise.llm.words import mix, runs, word_hashes
 
 SIMILARITY = 0.8
 SEED_WORDS = 3
@@ -38,7 +39,7 @@ MAX_ITEM_WORDS = 20_000_000
 
 def allowed_edits(n: int, similarity: float = SIMILARITY) -> int:
     """Word edits an item of ``n`` words may have: its share, but few enough that a run of three words stays."""
-    return max(0, min(math.floor(n * (1 - similarity) + 1e-9), math.ceil((n - 2) / 3) - 1))
+    return max(0, min(math.floor(n * (1 - similarity) + 1e-9), (n - SEED_WORDS) // SEED_WORDS))
 
 
 def random_walk(windows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -92,6 +93,9 @@ class BenchmarkIndex:
             raise ValueError(f"the benchmark exceeds {MAX_ITEM_WORDS} words; check it in parts")
         self.lengths = np.array([len(x) for x in self.items], np.int64)
         self.width = int(self.lengths.max(initial=1))
+        self.edits = np.array([allowed_edits(len(x)) for x in self.items], np.int64)
+        # Runs of three words that a passage with that many edits still shares.
+        self.shared = self.lengths - SEED_WORDS + 1 - SEED_WORDS * self.edits
         seeds = [runs(x, SEED_WORDS) for x in self.items]
         order = np.argsort(np.concatenate(seeds)) if seeds else np.empty(0, np.int64)
         if seeds:
@@ -120,8 +124,13 @@ class BenchmarkIndex:
         if not n.any():
             return []
         hit = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        start = np.maximum(np.repeat(at, n) - self.seed_at[hit], 0)
-        item, start = np.unique(np.stack([self.seed_item[hit], start]), axis=1)
+        # Where the item would begin; edits shift this by their number at most, to either side.
+        span = len(text) + 2 * self.width
+        places = np.sort(self.seed_item[hit] * span + np.repeat(at, n) - self.seed_at[hit] + self.width)
+        item = places // span
+        together = np.searchsorted(places, places + 2 * self.edits[item], "right") - np.arange(len(places))
+        places = np.unique(places[together >= self.shared[item]])
+        item, start = places // span, np.maximum(places % span - self.width, 0)
         best: dict[int, tuple[int, int]] = {}
         for a in range(0, len(item), 4096):
             some, begin = item[a : a + 4096], start[a : a + 4096]
@@ -132,7 +141,7 @@ class BenchmarkIndex:
             for i, s in zip(some[near := (keys == self.keys[some]).any(1)].tolist(), begin[near].tolist(), strict=True):
                 if i in best and best[i][0] == 0:
                     continue
-                size, edits = len(self.items[i]), allowed_edits(len(self.items[i]))
+                size, edits = len(self.items[i]), int(self.edits[i])
                 distance = passage_distance(self.items[i], text[max(0, s - edits) : s + size + edits])
                 if distance <= edits and (i not in best or distance < best[i][0]):
                     best[i] = distance, s
@@ -142,9 +151,9 @@ class BenchmarkIndex:
 def benchmark_index(benchmark: DataFrame) -> BenchmarkIndex:
     """Index of ``benchmark`` (item_id, text), a curated set whose size is checked before it is sent out."""
     rows = benchmark.select("item_id", "text").filter(F.col("text").isNotNull()).toLocalIterator()
-    known, ids, items, size = WordHashes(), [], [], 0
+    ids, items, size = [], [], 0
     for row in rows:
-        item = known.of(row["text"])
+        item = word_hashes(row["text"])
         size += len(item)
         if size > MAX_ITEM_WORDS:
             raise ValueError(f"the benchmark exceeds {MAX_ITEM_WORDS} words; check it in parts")
@@ -159,12 +168,11 @@ def find_benchmark_passages(documents: DataFrame, index: BenchmarkIndex) -> Data
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         for batch in batches:
             rows = [
                 (doc, shared.value.ids[i], start, edits)
                 for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True)
-                for i, start, edits in shared.value.find(known.of(text))
+                for i, start, edits in shared.value.find(word_hashes(text))
             ]
             if rows:
                 doc_ids, item_ids, starts, edits = zip(*rows, strict=True)

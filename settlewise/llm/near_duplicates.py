@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlewise.llm.words import WordHashes, mix, runs
+from settlewise.llm.words import mix, runs, word_hashes
 from settlewise.operators.components import connected_components
 from settlewise.sources.bundles import shared_dir
 
@@ -119,9 +119,8 @@ def banded_signatures(documents: DataFrame, bands: int = BANDS, band_rows: int =
     """``doc_id``, ``content`` (digest of the set of runs) and ``bands`` of every text that has words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         for batch in batches:
-            sets = [np.unique(runs(known.of(t), RUN_WORDS)) for t in batch.column("text").to_pylist()]
+            sets = [np.unique(runs(word_hashes(t), RUN_WORDS)) for t in batch.column("text").to_pylist()]
             some = [i for i, s in enumerate(sets) if len(s)]
             ids = batch.column("doc_id").take(pa.array(some, pa.int64()))
             sets = [sets[i] for i in some]
@@ -145,9 +144,8 @@ def _run_sets(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``runs``, the sorted 32-bit hashes of the text's runs of words."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         for batch in batches:
-            sets = [np.unique(runs(known.of(t), RUN_WORDS).astype(np.uint32)) for t in batch.column("text").to_pylist()]
+            sets = [np.unique(runs(word_hashes(t), RUN_WORDS).astype(np.uint32)) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "runs": pa.array([s.tobytes() for s in sets], pa.binary()),
             })

@@ -5,10 +5,14 @@ terms' vectors is added when both occur. The machine so learns pairs that are
 toxic only together, such as an insult next to the mention of a group, which
 single weights miss.
 
-Terms are the distinct lower-case words of the whole text, hashed to 32 bits.
-A bounded sample of labelled rows is used to fit; in it, terms that go with
-the label more or less often than chance allows (by the G-test) take part, so
-the thousands of other words of a long text add no noise. The fitted machine
+Terms are the distinct lower-case words of the whole text and their first four,
+five and six letters, which catch the inflected and joined forms of an insult.
+A term that occurs twice or four times counts as further terms, since a stem may
+be harmless once. All are hashed to 64 bits.
+A bounded sample of labelled rows is used to fit, one of each group of copies, as
+copies would make any of their words look telling. In it, terms that go with the
+label more or less often than chance allows (by the G-test) take part, so the
+thousands of other words of a long text add no noise. The fitted machine
 is small and travels with the tasks. Null and empty texts get the score of a
 text without any known term. Null labels are not learned from.
 """
@@ -23,15 +27,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlewise.llm.words import WordHashes
+from settlewise.llm.words import mix, runs, word_hashes
 
 THRESHOLD = 0.7
+STEMS = (4, 5, 6)
 
 
 def _sigmoid(z):
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
+def text_terms(text: str | None) -> np.ndarray:
+    """Distinct hashes of the terms of a text, sorted; none for a null text."""
+    found, times = np.unique(word_hashes(text, STEMS), return_counts=True)
+    return np.unique(np.concatenate([found, found[times >= 2] + np.uint64(2), found[times >= 4] + np.uint64(4)]))
+
+
 @dataclass
 class ToxicityModel:
     """Bias, and per known term (by its hash) a weight and a vector."""
@@ -43,14 +54,14 @@ class ToxicityModel:
 
     def score(self, hashes: np.ndarray) -> float:
         """Probability of the label for a text with these term hashes."""
-        known = [self.terms[h] for h in set(hashes.tolist()) if h in self.terms]
+        known = [self.terms[h] for h in self.terms.keys() & hashes.tolist()]
         v = self.vectors[known]
         pairs = 0.5 * float((v.sum(0) ** 2 - (v**2).sum(0)).sum())
         return float(_sigmoid(self.bias + float(self.weights[known].sum()) + pairs))
 
 
 def telling_terms(
-    rows: list[np.ndarray], labels: np.ndarray, min_rows: int = 3, least: float = 20.0, most: int = 2000
+    rows: list[np.ndarray], labels: np.ndarray, min_rows: int = 3, least: float = 15.0, most: int = 500
 ) -> np.ndarray:
     """Hashes of up to ``most`` terms whose share of labelled rows differs clearly from chance by the G-test."""
     terms, which = np.unique(np.concatenate(rows), return_inverse=True)
@@ -74,7 +85,7 @@ def telling_terms(
 
 
 def fit_machine(
-    rows: list[np.ndarray], labels: np.ndarray, factors: int = 4, steps: int = 400, l2: float = 1e-4, seed: int = 7
+    rows: list[np.ndarray], labels: np.ndarray, factors: int = 4, steps: int = 150, l2: float = 1e-4, seed: int = 7
 ) -> ToxicityModel:
     """Fit the machine on distinct term hashes per row by gradient steps on the log loss."""
     if not len(labels) or labels.min() == labels.max():
@@ -97,10 +108,27 @@ def fit_machine(
             first = 0.9 * first + 0.1 * g
             second = 0.999 * second + 0.001 * g**2
             moments[i] = first, second
-            params[i] = params[i] - 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+            params[i] = params[i] - 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     return ToxicityModel(float(params[0][0]), {int(t): i for i, t in enumerate(terms)}, params[1], params[2])
 
 
+def _sketch(hashes: np.ndarray) -> bytes:
+    """Least hashes of the text's runs of five words in eight orders; copies agree in at least one."""
+    found = runs(hashes, 5)
+    return b"".join(mix(found + np.uint64(i)).min(initial=2**64 - 1).tobytes() for i in range(8)) if len(found) else b""
+
+
+def _without_copies(sketches: list[bytes]) -> list[int]:
+    """Row numbers of the first text of each group of copies."""
+    seen, kept = set(), []
+    for row, sketch in enumerate(sketches):
+        marks = {(i, sketch[i : i + 8]) for i in range(0, len(sketch), 8)}
+        if not marks & seen:
+            kept.append(row)
+        seen |= marks
+    return kept
+
+
 def fit_toxicity_model(
     documents: DataFrame, labels: DataFrame, learn_from: Column | None = None, max_rows: int = 20_000
 ) -> ToxicityModel:
@@ -117,27 +145,27 @@ def fit_toxicity_model(
     sample = documents.select("doc_id", "text").join(marked.filter(draw < max_rows / max(n, 1)), "doc_id")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         for batch in batches:
-            terms = [np.unique(known.of(t)).astype(np.uint32).tobytes() for t in batch.column("text").to_pylist()]
+            texts = batch.column("text").to_pylist()
             yield pa.RecordBatch.from_pydict({
-                "toxic": batch.column("toxic").cast(pa.int32()), "terms": pa.array(terms, pa.binary()),
+                "toxic": batch.column("toxic").cast(pa.int32()),
+                "terms": pa.array([text_terms(t).tobytes() for t in texts], pa.binary()),
+                "sketch": pa.array([_sketch(word_hashes(t)) for t in texts], pa.binary()),
             })
 
-    rows = sample.mapInArrow(hashed, "toxic int, terms binary").toArrow()
-    terms = [np.frombuffer(t, np.uint32) for t in rows.column("terms").to_pylist()]
+    rows = sample.mapInArrow(hashed, "toxic int, terms binary, sketch binary").toArrow()
+    rows = rows.take(pa.array(_without_copies(rows.column("sketch").to_pylist()), pa.int64()))
+    terms = [np.frombuffer(t, np.uint64) for t in rows.column("terms").to_pylist()]
     return fit_machine(terms, np.array(rows.column("toxic").to_pylist(), float))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``documents`` with ``toxicity`` from 0 to 1, replacing a column of this name; the whole text alone decides."""
 
-    known = WordHashes()
-
     @F.pandas_udf("double")
     def score(texts):
         import pandas as pd
 
-        return pd.Series([model.score(known.of(t)) for t in texts], dtype=float)
+        return pd.Series([model.score(text_terms(t)) for t in texts], dtype=float)
 
     return documents.withColumn("toxicity", score("text"))

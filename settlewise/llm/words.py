@@ -1,43 +1,59 @@
-"""Words of a text and stable hashes of them, shared by the text operators."""
+"""Words of a text as stable hashes, shared by the text operators.
+
+A word is a run of letters and digits in lower case. Texts are read as arrays of
+code points and all their words are hashed at once.
+"""
 
 from __future__ import annotations
 
-import re
-import zlib
+import functools
 
 import numpy as np
 
-_WORD = re.compile(r"[^\W_]+")
+_BASE = 0x9E3779B97F4A7C15
 
 
-def words(text: str | None) -> list[str]:
-    """Lower-case runs of letters and digits; none for a null text."""
-    return _WORD.findall(text.lower()) if text else []
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread the bits of unsigned 64-bit values (the SplitMix64 finalizer)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
 
 
-class WordHashes(dict):
-    """Word to 32-bit hash, remembered per task up to ``limit`` words."""
+@functools.cache
+def _codes() -> np.ndarray:
+    """A 64-bit value for every code point that is a letter or digit, 0 for all others."""
+    known = np.fromiter((chr(i).isalnum() for i in range(0x110000)), bool, 0x110000)
+    return np.where(known, mix(np.arange(1, 0x110001, dtype=np.uint64)), np.uint64(0))
 
-    def __init__(self, limit: int = 500_000):
-        super().__init__()
-        self.limit = limit
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = zlib.crc32(word.encode("utf-8", "surrogatepass"))
-        return value
+@functools.lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd base and of its inverse modulo 2**64."""
+    up, down = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
+    up[0] = down[0] = 1
+    return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
-    def of(self, text: str | None) -> np.ndarray:
-        found = words(text)
-        return np.fromiter(map(self.__getitem__, found), np.uint64, len(found))
 
+def word_hashes(text: str | None, stems: tuple[int, ...] = ()) -> np.ndarray:
+    """One 64-bit hash per word, in order; none for a null text.
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread the bits of unsigned 64-bit values (the SplitMix64 finalizer)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    With ``stems``, the hashes of the words' first so many characters follow,
+    for each word that has as many.
+    """
+    if not text:
+        return np.empty(0, np.uint64)
+    codes = _codes()[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)]
+    edges = np.flatnonzero(np.diff(codes != 0, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    up, down = _powers(max(1 << 16, 1 << len(codes).bit_length()))
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * up[: len(codes)], out=sums[1:])
+    found = [mix((sums[ends] - sums[starts]) * down[starts])]
+    for letters in stems:
+        long = starts[ends - starts >= letters]
+        found.append(mix((sums[long + letters] - sums[long]) * down[long] + np.uint64(letters)))
+    return np.concatenate(found)
 
 
 def runs(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -45,7 +61,8 @@ def runs(hashes: np.ndarray, size: int) -> np.ndarray:
     size = min(size, len(hashes))
     if not size:
         return np.empty(0, np.uint64)
-    out = np.zeros(len(hashes) - size + 1, np.uint64)
-    for k in range(size):
-        out = mix(out * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + len(out)] + np.uint64(k + 1))
-    return out
+    n = len(hashes) - size + 1
+    out = hashes[:n].copy()
+    for k in range(1, size):
+        out += hashes[k : k + n] * np.uint64(pow(_BASE, k + 1, 1 << 64))
+    return mix(out)
