@@ -7,9 +7,10 @@ the probability of their weighted Jaccard similarity, and only about
 ``k log k`` darts per text are drawn, however long it is.
 
 Coordinates are joined in bands. Within a bucket no pairs are listed: each text
-is compared with one leader, and further leaders are drawn as long as buckets
-that span several classes yield new links. A link needs an exact similarity at
-or above the threshold. Texts linked directly or through others form a class.
+is compared with a few leaders. As long as this yields new links, buckets that
+still span several classes draw new leaders from their smallest classes, so a
+text left over meets all others of its buckets. A link needs an exact similarity
+at or above the threshold. Texts linked directly or through others form a class.
 
 Texts with equal runs are one before any comparison, so large groups of copies
 cost as much as one text. Null texts and texts without a word resemble nothing
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlewise.llm.words import mix, runs, word_hashes
@@ -162,6 +163,14 @@ def jaccard(a: bytes, b: bytes) -> float:
     return shared / (len(x) + len(y) - shared)
 
 
+def _orders(draw: int) -> list[Column]:
+    """Random orders of a bucket's texts, each of which gives a leader.
+
+    Three are the bucket's own; by the fourth, the buckets of a group tend to have the same leader.
+    """
+    return [F.xxhash64(F.lit(draw), F.lit(i), "text_id", "bucket") for i in range(3)] + [F.xxhash64(F.lit(draw), "text_id")]
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``class_id``, the least doc_id of its class, for every document.
 
@@ -190,21 +199,24 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     draw = 0
     while True:
         draw += 1
-        members = buckets.withColumn("class_id", F.col("text_id"))
+        members = buckets.withColumns({"class_id": F.col("text_id"), "size": F.lit(1).cast("long")})
         if classes is not None:
             members = buckets.join(classes, F.col("text_id") == F.col("id"), "left").select(
-                "bucket", "text_id", F.coalesce("component", "text_id").alias("class_id")
+                "bucket", "text_id", F.coalesce("component", "text_id").alias("class_id"), F.coalesce("size", F.lit(1)).alias("size")
             )
         leaders = members.groupBy("bucket").agg(
-            F.min(F.struct(F.xxhash64(F.lit(draw), "text_id", "bucket"), "text_id", "class_id")).alias("leader"),
+            F.array(*[F.min(F.struct("size", order, "text_id", "class_id")) for order in _orders(draw)]).alias("_leaders"),
             F.min("class_id").alias("_a"),
             F.max("class_id").alias("_b"),
         )
-        leaders = leaders.filter("_a < _b").select(F.col("bucket").alias("_bucket"), "leader.text_id", "leader.class_id")
-        leaders = leaders.toDF("_bucket", "leader_id", "leader_class")
+        leaders = leaders.filter("_a < _b").select(F.col("bucket").alias("_bucket"), "_leaders")
+        open_members = members.join(leaders, F.col("bucket") == F.col("_bucket")).checkpoint()
+        # A bucket within one class needs no further look.
+        buckets = open_members.select("bucket", "text_id")
+        met = open_members.select("text_id", "class_id", F.explode("_leaders").alias("leader"))
         pairs = (
-            members.join(leaders, (F.col("bucket") == F.col("_bucket")) & (F.col("class_id") != F.col("leader_class")))
-            .select(F.least("text_id", "leader_id").alias("a"), F.greatest("text_id", "leader_id").alias("b"))
+            met.filter(F.col("class_id") != F.col("leader.class_id"))
+            .select(F.least("text_id", "leader.text_id").alias("a"), F.greatest("text_id", "leader.text_id").alias("b"))
             .distinct()
         )
         if tried is not None:
@@ -220,7 +232,9 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
         if new.isEmpty():
             break
         links = new if links is None else links.unionByName(new)
-        classes = connected_components(links).checkpoint()
+        components = connected_components(links)
+        sizes = components.groupBy(F.col("component").alias("_of")).agg(F.count(F.lit(1)).alias("size"))
+        classes = components.join(sizes, F.col("component") == F.col("_of")).drop("_of").checkpoint()
 
     named = texts.select("content", F.col("text_id").alias("class_id"))
     if classes is not None:
