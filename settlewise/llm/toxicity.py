@@ -130,7 +130,7 @@ def _without_copies(sketches: list[bytes]) -> list[int]:
 
 
 def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, learn_from: Column | None = None, max_rows: int = 20_000
+    documents: DataFrame, labels: DataFrame, learn_from: Column | None = None, max_rows: int = 8_000
 ) -> ToxicityModel:
     """Fit on at most about ``max_rows`` rows of ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic) marks.
 
