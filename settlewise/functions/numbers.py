@@ -10,8 +10,9 @@ from settlewise.functions.text import _col, strip_text
 
 # A plain decimal number: optional sign, digits with an optional point and
 # fraction, optional exponent. Thousands separators, brackets, "inf" and words
-# do not match and read as zero.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# do not match and read as zero. Neither does an exponent of four digits or more:
+# such a value is 0 or beyond the decimal's range, and slow to write out.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?0*[0-9]{1,3})?$"
 
 
 def zero() -> Column:

@@ -28,6 +28,7 @@ from settlewise.functions.times import (
     date_text,
     parse_dayfirst_timestamp,
 )
+from settlewise.operators.joins import own_shuffle
 from settlewise.operators.quality import dedup_keep_first, drop_blank_rows, drop_total_rows
 from settlewise.sources.tables import LEDGER_COLUMNS, require_columns
 
@@ -148,7 +149,9 @@ def with_latest_action(typed: DataFrame) -> DataFrame:
     adaptive execution may split a payment that holds a large share of rows on
     either side.
     """
-    return typed.join(latest_action_times(typed), on=list(PAYMENT_KEY), how="inner")
+    latest = latest_action_times(typed).select(*[F.col(c).alias(f"_{c}") for c in PAYMENT_KEY], "latest_action_utc")
+    same = [F.col(c) == own_shuffle(F.col(f"_{c}")) for c in PAYMENT_KEY]
+    return typed.join(latest, same).drop(*[f"_{c}" for c in PAYMENT_KEY])
 
 
 def clean_checkout(raw: DataFrame) -> DataFrame:

@@ -33,6 +33,16 @@ DEFAULT_ROWS_PER_BUCKET = 100_000
 _BLANK_PREFIX = "\u0000blank:"
 
 
+def own_shuffle(key) -> F.Column:
+    """A text key under an expression that the planner does not equate with the key.
+
+    Totals grouped by a key already lie where a join on it needs them, and then
+    adaptive execution cannot split a hot key of that join. Joined on this, they
+    are dealt out again (one row per key) and it can.
+    """
+    return F.concat(key, F.lit(""))
+
+
 def _blank(df: DataFrame, name: str) -> F.Column:
     """Null, or empty for a text key."""
     c = F.col(name)
@@ -75,12 +85,12 @@ def balanced_left_join(
     left_tagged = (
         left.withColumn("_blank", blank)
         .withColumn("_join_key", F.when(F.col("_blank"), own_key).otherwise(lk))
-        .join(hot, F.col("_join_key") == F.col("_hot_key"), "left")
+        .join(hot, F.col("_join_key") == own_shuffle(F.col("_hot_key")), "left")
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)))
         .drop("_hot_key")
     )
     right_tagged = (
-        right_keyed.join(hot, rk == F.col("_hot_key"), "left")
+        right_keyed.join(hot, rk == own_shuffle(F.col("_hot_key")), "left")
         .withColumn("_rsalt", F.pmod(F.xxhash64(F.col(right_unique)), F.coalesce(F.col("_buckets"), F.lit(1))).cast("int"))
         .drop("_hot_key", "_buckets")
     )

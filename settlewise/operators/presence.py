@@ -72,12 +72,17 @@ def to_common_shape(
 ) -> DataFrame:
     """Project one clean feed onto the common columns, tagged with its name.
 
-    With ``with_details`` false only what the match needs is kept (group,
-    match key, amount), so the scans can prune every other column.
+    With ``with_details`` false only what matches and totals need is kept (group,
+    match key, date, amount), so the scans can prune every other column.
     """
     match_key = strip_text(reference).alias("match_key")
     if not with_details:
-        return df.select(F.lit(feed.group).alias("report_group"), match_key, F.col(amount).cast(MONEY).alias("amount"))
+        return df.select(
+            F.lit(feed.group).alias("report_group"),
+            match_key,
+            F.col(date).alias("transaction_date"),
+            F.col(amount).cast(MONEY).alias("amount"),
+        )
     return df.select(
         F.lit(feed.report_name).alias("report_name"),
         F.lit(feed.group).alias("report_group"),
@@ -309,3 +314,16 @@ def daily_control_totals(union: DataFrame) -> DataFrame:
     return union.groupBy("report_group", "transaction_date").agg(
         F.count(F.lit(1)).alias("rows"), sum0("amount").alias("total_amount")
     )
+
+
+def settlement_breaks(labelled: DataFrame) -> DataFrame:
+    """References of all four feeds whose amounts disagree with the ledger's, and the feeds that differ.
+
+    The ledger books money received as a credit, so a feed agrees when its amount
+    is exactly minus the ledger's. The empty reference is left out.
+    """
+    differs = [F.when(F.col(f"{f.column}_amount") != -F.col("gl_amount"), F.lit(f.group)) for f in FEEDS[1:]]
+    held = labelled.filter((F.col("available_count") == len(FEEDS)) & (F.col("match_key") != ""))
+    return held.select("match_key", *AMOUNT_COLUMNS, F.array_compact(F.array(*differs)).alias("differing_feeds")).filter(
+        F.size("differing_feeds") > 0
+    )

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from settlewise.operators.joins import own_shuffle
+
 
 def drop_blank_rows(df: DataFrame, data_columns: Sequence[str]) -> DataFrame:
     """Drop rows whose data columns are all null; bookkeeping columns do not count."""
@@ -38,8 +40,8 @@ def duplicate_rows(df: DataFrame, key: str, copies: str = "copies") -> DataFrame
     can split when one value dominates. No group is gathered into one task.
     """
     repeated = (
-        df.groupBy(key)
+        df.groupBy(F.col(key).alias("_repeated"))
         .agg(F.count(F.lit(1)).alias(copies))
         .filter(F.col(copies) > 1)
     )
-    return df.join(repeated, on=key, how="inner")
+    return df.join(repeated, F.col(key) == own_shuffle(F.col("_repeated"))).drop("_repeated")

@@ -8,6 +8,8 @@ zeros included, even for an empty feed.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,6 +117,19 @@ def unmatched_refunds(payments: DataFrame) -> DataFrame:
     return payments.filter((F.col("refund_amount") > 0) & (F.col("capture_amount") == 0))
 
 
+def payment_age(payments: DataFrame, report_date: datetime.date) -> DataFrame:
+    """Each unmatched capture or refund with the days from its last action to ``report_date``.
+
+    Negative for later actions, null for payments without a readable date.
+    """
+    captures = unmatched_captures(payments).withColumn("exception", F.lit("Unmatched Capture"))
+    refunds = unmatched_refunds(payments).withColumn("exception", F.lit("Unmatched Refund"))
+    return captures.unionByName(refunds).select(
+        *feeds.PAYMENT_KEY, "exception", "currency_symbol", "net_amount", "latest_action_date",
+        F.datediff(F.lit(report_date), "latest_action_date").alias("age_days"),
+    )
+
+
 def _gateway_measures() -> list[Column]:
     return [
         F.count("action_id").alias("action_count"),

@@ -140,9 +140,8 @@ def grand_total_last(df: DataFrame) -> DataFrame:
     return df.orderBy((F.col("report_name") == "Grand Total").asc(), F.col("report_name").asc_nulls_last())
 
 
-def presence_tables(union: DataFrame) -> dict[str, DataFrame]:
-    """The nine presence-match tables from stacked clean feeds."""
-    labelled = presence.reconcile_presence(union)
+def presence_tables(union: DataFrame, labelled: DataFrame) -> dict[str, DataFrame]:
+    """The nine presence-match tables from stacked clean feeds and their labelled match."""
     buckets = presence.match_buckets(labelled)
     tables = {
         "summary": presence.source_grand_total(union),
@@ -160,25 +159,26 @@ def presence_tables(union: DataFrame) -> dict[str, DataFrame]:
 def run_presence_job(ledger_raw, checkout_raw, transactions_raw, cms_raw, bundle_dir: str) -> DataFrame:
     """Clean the four raw feeds, match them and write the nine-table bundle.
 
-    The stacked clean feeds are written first (``all_clean_data``) and the
-    match tables computed from that copy, so the four cleaners run once.
+    The stacked clean feeds are written first (``all_clean_data``), then the match
+    (``match_status_all``) from that copy, and the other tables from these two, so
+    the cleaners and the match run once.
     """
     union = presence.union_raw_feeds(ledger_raw, checkout_raw, transactions_raw, cms_raw)
     spark = union.sparkSession
     schema = union.schema
     n_union = bundles.write_table(union, bundle_dir, "all_clean_data", _asc("report_name", "source_row_id"))
     staged = bundles.read_table(spark, bundle_dir, "all_clean_data", schema)
-    tables = presence_tables(staged)
-    del tables["all_clean_data"]
+    n_match = bundles.write_table(presence.reconcile_presence(staged), bundle_dir, "match_status_all", _asc("match_key"))
+    tables = presence_tables(staged, bundles.read_table(spark, bundle_dir, "match_status_all"))
+    del tables["all_clean_data"], tables["match_status_all"]
     order = {
-        "match_status_all": _asc("match_key"),
         "matched_all": _asc("match_key"),
         "partial_matches": _asc("match_key"),
         "completely_not_matched": _asc("match_key"),
     }
     summary = grand_total_last(tables.pop("summary"))
     written = bundles.write_bundle({"summary": summary, **tables}, bundle_dir, order)
-    extra = spark.createDataFrame([("all_clean_data", n_union)], bundles.WRITTEN_SCHEMA)
+    extra = spark.createDataFrame([("all_clean_data", n_union), ("match_status_all", n_match)], bundles.WRITTEN_SCHEMA)
     return written.unionByName(extra)
 
 
@@ -215,12 +215,17 @@ def run_chain_job(ledger_dir: str, transactions_dir: str, cms_dir: str, checkout
 def land_workbooks(export_files: DataFrame, landing_dir: str, feeds_to_land) -> DataFrame:
     """Parse the workbooks of ``feeds_to_land`` and write one landed table per feed.
 
-    Returns the landed rows, reloaded from what was written.
+    Stops before any work if a file lacks a required column. Each workbook is
+    parsed once, into a table that the sorted ones are written from. Returns the
+    landed rows, reloaded from what was written.
     """
-    from settlewise.sources import workbooks
+    from settlewise.sources import exports, workbooks
 
-    rows = workbooks.workbook_rows(export_files, tuple(feeds_to_land))
     spark = export_files.sparkSession
+    files = export_files.filter(F.col("feed").isin(*feeds_to_land))
+    exports.check_required_columns(exports.require_columns(files))
+    bundles.write_table(workbooks.workbook_rows(files, tuple(feeds_to_land)), landing_dir, "parsed")
+    rows = bundles.read_table(spark, landing_dir, "parsed")
     out = None
     for feed in feeds_to_land:
         bundles.write_table(rows.filter(F.col("feed") == feed), landing_dir, feed, _asc("file_name", "sheet_row"))
@@ -230,8 +235,12 @@ def land_workbooks(export_files: DataFrame, landing_dir: str, feeds_to_land) ->
 
 
 def land_delimited(export_files: DataFrame, landing_dir: str, feed: str = "cms") -> DataFrame:
-    """Parse the tab-separated files of ``feed`` and write them as a landed table."""
-    from settlewise.sources import delimited
+    """Parse the tab-separated files of ``feed`` and write them as a landed table.
 
+    Stops before any work if a file lacks a required column.
+    """
+    from settlewise.sources import delimited, exports
+
+    exports.check_required_columns(exports.require_columns(export_files.filter(F.col("feed") == feed)))
     bundles.write_table(delimited.scan_delimited(export_files, feed), landing_dir, feed, _asc("file_name", "data_row"))
     return bundles.read_table(export_files.sparkSession, landing_dir, feed)

@@ -9,6 +9,9 @@ shared folder (see ``settlewise.sources.bundles.shared_dir``).
 
 from __future__ import annotations
 
+import datetime
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +32,9 @@ from settlewise.plans import jobs
 from settlewise.sources import bundles
 from settlewise.sources.tables import LEDGER_COLUMNS, read_feed
 
+# Last day of the reporting period.
+REPORT_DATE = datetime.date(2024, 9, 30)
+
 LEDGER, GATEWAY, TRANSACTIONS, CMS = "gl_lines", "gateway_actions", "txn_log", "cms_postings"
 
 
@@ -203,6 +209,11 @@ def unmatched_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unmatched_captures(payment_recon(spark, data_dir))
 
 
+def payment_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched captures and refunds with their age at the end of the period."""
+    return reports.payment_age(payment_recon(spark, data_dir), REPORT_DATE)
+
+
 def unmatched_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unmatched_refunds(payment_recon(spark, data_dir))
 
@@ -322,6 +333,11 @@ def pairwise_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return presence.pairwise_match_summary(presence_matrix(spark, data_dir))
 
 
+def settlement_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References in all four feeds whose amounts do not cancel the ledger's."""
+    return presence.settlement_breaks(_labelled(spark, data_dir))
+
+
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return presence.source_coverage(presence_matrix(spark, data_dir))
 
@@ -343,7 +359,7 @@ def approx_feed_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return presence.daily_control_totals(_union(spark, data_dir))
+    return presence.daily_control_totals(_union(spark, data_dir, with_details=False))
 
 
 def ordered_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,7 +417,9 @@ def join_suffixes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs writing bundles
 
 def _bundle(spark, name: str) -> str:
-    return bundles.output_dir(spark, "bundles", name)
+    """A new folder for one run of a job, so results of earlier runs stay readable."""
+    started = datetime.datetime.now(datetime.UTC).strftime("%Y%m%dT%H%M%S")
+    return bundles.output_dir(spark, "bundles", name, f"{started}-{uuid.uuid4().hex[:8]}")
 
 
 def ledger_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def test_presence_bundle_counts(spark, small_dir):
     assert written["matched_all"] + written["partial_matches"] + written["completely_not_matched"] == keys
     assert written["source_coverage"] == 4 and written["pairwise_summary"] == 6
     summary = bundles.read_table(spark, out, "summary").collect()
-    assert summary[-1].report_name == "Grand Total" or any(r.report_name == "Grand Total" for r in summary)
+    assert summary[-1].report_name == "Grand Total"
 
 
 def test_missing_action_date_column_stops_the_gateway_job(spark, small_dir):
