@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from settlewise.sources.bundles import shared_dir
 
+# Edges per partition between rounds; smaller graphs would spend their time on near-empty files.
+EDGES_PER_PARTITION = 50_000
+
 
 def _star(edges: DataFrame, small: bool) -> DataFrame:
     """Link each node's larger (or, if ``small``, smaller) neighbours to the least node next to it."""
@@ -44,7 +47,9 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         if tuple(row) == mark:
             break
         mark = tuple(row)
-        current = _star(_star(current, small=False), small=True).checkpoint()
+        parts = 1 + row[0] // EDGES_PER_PARTITION
+        stars = _star(current, small=False).coalesce(parts)
+        current = _star(stars, small=True).coalesce(parts).checkpoint()
     return current.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
         current.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     )
