@@ -13,7 +13,8 @@ text left over meets all others of its buckets. A link needs an exact similarity
 at or above the threshold. Texts linked directly or through others form a class.
 
 Texts with equal runs are one before any comparison, so large groups of copies
-cost as much as one text. Null texts and texts without a word resemble nothing
+cost as much as one text. A text of which more than the allowed share of runs
+occurs in no other text can have no link and leaves before the search. Null texts and texts without a word resemble nothing
 and are a class of their own each. Repeated rows of a doc_id count once.
 """
 
@@ -148,19 +149,37 @@ def _run_sets(documents: DataFrame) -> DataFrame:
         for batch in batches:
             sets = [np.unique(runs(word_hashes(t), RUN_WORDS).astype(np.uint32)) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "runs": pa.array([s.tobytes() for s in sets], pa.binary()),
+                "doc_id": batch.column("doc_id"), "runs": pa.array([s.view(np.int32) for s in sets], pa.list_(pa.int32())),
             })
 
     return documents.select("doc_id", "text").mapInArrow(
-        collect, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, runs binary"
+        collect, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, runs array<int>"
     )
 
 
-def jaccard(a: bytes, b: bytes) -> float:
-    """Exact similarity of two non-empty sets of 32-bit hashes."""
-    x, y = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
-    shared = len(np.intersect1d(x, y, assume_unique=True))
-    return shared / (len(x) + len(y) - shared)
+def jaccard(a: np.ndarray, b: np.ndarray) -> float:
+    """Exact similarity of two non-empty arrays of distinct hashes."""
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return shared / (len(a) + len(b) - shared)
+
+
+def _too_distinct(sets: DataFrame, similarity: float) -> DataFrame:
+    """``doc_id`` of the texts that can resemble no other, as too many of their runs occur nowhere else.
+
+    Of a text's runs, another text holds at most those that are not its own
+    alone, so their share bounds its similarity to any text.
+    """
+    each = sets.select("doc_id", F.explode("runs").alias("run"))
+    alone = each.groupBy("run").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("_last")).filter("doc_id = _last")
+    own = alone.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_own"))
+    sizes = sets.select("doc_id", F.size("runs").alias("_size"))
+    return sizes.join(own, "doc_id").filter((F.col("_size") - F.col("_own")) / F.col("_size") < similarity).select("doc_id")
+
+
+def _shared_buckets(keys: DataFrame) -> DataFrame:
+    """The rows of ``keys`` whose bucket holds more than one text."""
+    ends = keys.groupBy("bucket").agg(F.min("text_id").alias("_a"), F.max("text_id").alias("_b")).filter("_a < _b")
+    return keys.join(ends.select("bucket"), "bucket")
 
 
 def _orders(draw: int) -> list[Column]:
@@ -184,10 +203,11 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     texts = copies.select("content", F.col("_least.doc_id").alias("text_id"), "_least.bands").checkpoint()
     keys = texts.select("text_id", F.posexplode("bands").alias("band", "value"))
     keys = keys.select("text_id", F.xxhash64("band", "value").alias("bucket"))
-    ends = keys.groupBy("bucket").agg(F.min("text_id").alias("_a"), F.max("text_id").alias("_b")).filter("_a < _b")
-    buckets = keys.join(ends.select("bucket"), "bucket").checkpoint()
+    buckets = _shared_buckets(keys).checkpoint()
     sets = _run_sets(documents.join(buckets.select(F.col("text_id").alias("doc_id")).distinct(), "doc_id", "left_semi"))
     sets = sets.dropDuplicates(["doc_id"]).checkpoint()
+    distinct = _too_distinct(sets, similarity).withColumnRenamed("doc_id", "text_id")
+    buckets = _shared_buckets(buckets.join(distinct, "text_id", "left_anti")).checkpoint()
 
     @F.pandas_udf("double")
     def compare(a, b):
@@ -209,11 +229,10 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
             F.min("class_id").alias("_a"),
             F.max("class_id").alias("_b"),
         )
-        leaders = leaders.filter("_a < _b").select(F.col("bucket").alias("_bucket"), "_leaders")
-        open_members = members.join(leaders, F.col("bucket") == F.col("_bucket")).checkpoint()
         # A bucket within one class needs no further look.
-        buckets = open_members.select("bucket", "text_id")
-        met = open_members.select("text_id", "class_id", F.explode("_leaders").alias("leader"))
+        leaders = leaders.filter("_a < _b").select("bucket", "_leaders").checkpoint()
+        met = members.join(leaders, "bucket").select("text_id", "class_id", F.explode("_leaders").alias("leader"))
+        buckets = buckets.join(leaders.select("bucket"), "bucket", "left_semi")
         pairs = (
             met.filter(F.col("class_id") != F.col("leader.class_id"))
             .select(F.least("text_id", "leader.text_id").alias("a"), F.greatest("text_id", "leader.text_id").alias("b"))
