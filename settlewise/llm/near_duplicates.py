@@ -8,8 +8,8 @@ the probability of their weighted Jaccard similarity, and only about
 
 Coordinates are joined in bands. Within a bucket no pairs are listed: each text
 is compared with a few leaders. As long as this yields new links, buckets that
-still span several classes draw new leaders from their smallest classes, so a
-text left over meets all others of its buckets. A link needs an exact similarity
+still span several classes draw twice as many new leaders from their smallest
+classes, so a text left over soon meets all others of its buckets. A link needs an exact similarity
 at or above the threshold. Texts linked directly or through others form a class.
 
 Texts with equal runs are one before any comparison, so large groups of copies
@@ -185,9 +185,12 @@ def _shared_buckets(keys: DataFrame) -> DataFrame:
 def _orders(draw: int) -> list[Column]:
     """Random orders of a bucket's texts, each of which gives a leader.
 
-    Three are the bucket's own; by the fourth, the buckets of a group tend to have the same leader.
+    By the first, the buckets of a group tend to have the same leader; the others
+    are each bucket's own. Each draw has twice as many, up to 64, as the links still
+    missing are those of texts with ever fewer of them.
     """
-    return [F.xxhash64(F.lit(draw), F.lit(i), "text_id", "bucket") for i in range(3)] + [F.xxhash64(F.lit(draw), "text_id")]
+    own = [F.xxhash64(F.lit(draw), F.lit(i), "text_id", "bucket") for i in range(2 ** min(draw, 6) - 1)]
+    return [F.xxhash64(F.lit(draw), "text_id"), *own]
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -215,13 +218,14 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
 
         return pd.Series([jaccard(x, y) for x, y in zip(a, b, strict=True)], dtype=float)
 
-    links = tried = classes = None
+    tried = classes = None
+    still_open = buckets
     draw = 0
     while True:
         draw += 1
-        members = buckets.withColumns({"class_id": F.col("text_id"), "size": F.lit(1).cast("long")})
+        members = still_open.withColumns({"class_id": F.col("text_id"), "size": F.lit(1).cast("long")})
         if classes is not None:
-            members = buckets.join(classes, F.col("text_id") == F.col("id"), "left").select(
+            members = still_open.join(classes, F.col("text_id") == F.col("id"), "left").select(
                 "bucket", "text_id", F.coalesce("component", "text_id").alias("class_id"), F.coalesce("size", F.lit(1)).alias("size")
             )
         leaders = members.groupBy("bucket").agg(
@@ -230,14 +234,13 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
             F.max("class_id").alias("_b"),
         )
         # A bucket within one class needs no further look.
-        leaders = leaders.filter("_a < _b").select("bucket", "_leaders").checkpoint()
-        met = members.join(leaders, "bucket").select("text_id", "class_id", F.explode("_leaders").alias("leader"))
-        buckets = buckets.join(leaders.select("bucket"), "bucket", "left_semi")
-        pairs = (
-            met.filter(F.col("class_id") != F.col("leader.class_id"))
-            .select(F.least("text_id", "leader.text_id").alias("a"), F.greatest("text_id", "leader.text_id").alias("b"))
-            .distinct()
-        )
+        leaders = leaders.filter("_a < _b").select(
+            "bucket", F.array_distinct(F.transform("_leaders", lambda x: F.struct(x.text_id.alias("text_id"), x.class_id.alias("class_id")))).alias("_leaders")
+        ).checkpoint()
+        others = F.filter("_leaders", lambda x: x.class_id != F.col("class_id"))
+        met = members.join(leaders, "bucket").select("text_id", F.explode(others).alias("leader"))
+        still_open = buckets.join(leaders.select("bucket"), "bucket", "left_semi")
+        pairs = met.select(F.least("text_id", "leader.text_id").alias("a"), F.greatest("text_id", "leader.text_id").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         compared = (
@@ -250,8 +253,9 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
         new = compared.filter("linked").select("a", "b")
         if new.isEmpty():
             break
-        links = new if links is None else links.unionByName(new)
-        components = connected_components(links)
+        # Earlier classes enter as one link per text, however many links made them.
+        known = new if classes is None else new.unionByName(classes.select(F.col("id").alias("a"), F.col("component").alias("b")))
+        components = connected_components(known)
         sizes = components.groupBy(F.col("component").alias("_of")).agg(F.count(F.lit(1)).alias("size"))
         classes = components.join(sizes, F.col("component") == F.col("_of")).drop("_of").checkpoint()
 
