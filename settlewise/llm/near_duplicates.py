@@ -142,18 +142,44 @@ def banded_signatures(documents: DataFrame, bands: int = BANDS, band_rows: int =
     )
 
 
+def outline(items: np.ndarray) -> bytes:
+    """A bitmap of a set of 32-bit hashes: a power of two of bits, four to eight per hash, marked by the hashes' low bits."""
+    bits = np.zeros(max(8, 1 << (4 * len(items) - 1).bit_length()), bool)
+    bits[items & np.uint32(len(bits) - 1)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def most_similar(a: bytes, size_a: int, b: bytes, size_b: int) -> float:
+    """The highest similarity that two non-empty sets with these outlines and sizes can have.
+
+    A bit marked in one outline alone stands for at least one hash that the other set lacks.
+    """
+    bits = 8 * min(len(a), len(b))
+    folded = []
+    for marks in (a, b):
+        x, width = int.from_bytes(marks, "little"), 8 * len(marks)
+        while width > bits:
+            width //= 2
+            x = (x >> width) | (x & ((1 << width) - 1))
+        folded.append(x)
+    x, y = folded
+    shared = min(size_a - (x & ~y).bit_count(), size_b - (y & ~x).bit_count())
+    return shared / (size_a + size_b - shared)
+
+
 def _run_sets(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``runs``, the sorted 32-bit hashes of the text's runs of words."""
+    """``doc_id``, ``runs`` (the sorted 32-bit hashes of the text's runs of words) and their ``outline``."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [np.unique(runs(word_hashes(t), RUN_WORDS).astype(np.uint32)) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "runs": pa.array([s.view(np.int32) for s in sets], pa.list_(pa.int32())),
+                "outline": pa.array([outline(s) for s in sets], pa.binary()),
             })
 
     return documents.select("doc_id", "text").mapInArrow(
-        collect, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, runs array<int>"
+        collect, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, runs array<int>, outline binary"
     )
 
 
@@ -208,7 +234,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     keys = keys.select("text_id", F.xxhash64("band", "value").alias("bucket"))
     buckets = _shared_buckets(keys).checkpoint()
     sets = _run_sets(documents.join(buckets.select(F.col("text_id").alias("doc_id")).distinct(), "doc_id", "left_semi"))
-    sets = sets.dropDuplicates(["doc_id"]).checkpoint()
+    sets = sets.filter(F.size("runs") > 0).dropDuplicates(["doc_id"]).checkpoint()
     distinct = _too_distinct(sets, similarity).withColumnRenamed("doc_id", "text_id")
     buckets = _shared_buckets(buckets.join(distinct, "text_id", "left_anti")).checkpoint()
 
@@ -218,6 +244,14 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
 
         return pd.Series([jaccard(x, y) for x, y in zip(a, b, strict=True)], dtype=float)
 
+    @F.pandas_udf("double")
+    def bound(a, size_a, b, size_b):
+        import pandas as pd
+
+        return pd.Series([most_similar(*x) for x in zip(a, size_a, b, size_b, strict=True)], dtype=float)
+
+    runs_of = sets.select("doc_id", "runs")
+    outlines = sets.select("doc_id", "outline", F.size("runs").alias("size"))
     tried = classes = None
     still_open = buckets
     draw = 0
@@ -243,14 +277,22 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
         pairs = met.select(F.least("text_id", "leader.text_id").alias("a"), F.greatest("text_id", "leader.text_id").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        # Most pairs fall by their outlines, so few runs are sent.
         compared = (
-            pairs.join(sets.toDF("a", "runs_a"), "a")
-            .join(sets.toDF("b", "runs_b"), "b")
-            .select("a", "b", (compare("runs_a", "runs_b") >= similarity).alias("linked"))
+            pairs.join(outlines.toDF("a", "outline_a", "size_a"), "a")
+            .join(outlines.toDF("b", "outline_b", "size_b"), "b")
+            .select("a", "b", (bound("outline_a", "size_a", "outline_b", "size_b") >= similarity).alias("possible"))
             .checkpoint()
         )
         tried = compared.select("a", "b") if tried is None else tried.unionByName(compared.select("a", "b"))
-        new = compared.filter("linked").select("a", "b")
+        new = (
+            compared.filter("possible")
+            .join(runs_of.toDF("a", "runs_a"), "a")
+            .join(runs_of.toDF("b", "runs_b"), "b")
+            .filter(compare("runs_a", "runs_b") >= similarity)
+            .select("a", "b")
+            .checkpoint()
+        )
         if new.isEmpty():
             break
         # Earlier classes enter as one link per text, however many links made them.

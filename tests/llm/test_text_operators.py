@@ -125,6 +125,19 @@ def test_dart_signatures_estimate_weighted_similarity():
     assert (one != 0).all()
 
 
+def test_outlines_never_rule_out_a_similar_pair():
+    draw = np.random.default_rng(3)
+    bounds = []
+    for _ in range(500):
+        pool = np.unique(draw.integers(0, 2**32, draw.integers(2, 900), dtype=np.uint32))
+        a, b = (pool[draw.random(len(pool)) < share] for share in draw.choice([0.3, 0.7, 0.95, 1.0], 2))
+        if len(a) and len(b):
+            most = near_duplicates.most_similar(near_duplicates.outline(a), len(a), near_duplicates.outline(b), len(b))
+            assert near_duplicates.jaccard(a, b) <= most <= 1
+            bounds.append(most - near_duplicates.jaccard(a, b))
+    assert np.mean(bounds) < 0.1
+
+
 def test_near_duplicates_against_all_pairs(spark):
     base = [made_up_words(i, 120) for i in range(6)]
     texts = [" ".join(edited(w, every)) for w in base for every in (10_000, 119, 60, 45, 12)] * 2
