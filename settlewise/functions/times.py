@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from settlewise.functions.numbers import NUMBER_PATTERN
 from settlewise.functions.text import _col, strip_text
 
 # yyyy-MM-dd, optionally followed by " HH:mm:ss" or "THH:mm:ss" and a fraction.
@@ -16,6 +17,9 @@ DAYFIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\s+([0-9]{1,2}):([0-9]
 # Two-digit years from this value up are in the 1900s, the rest in the 2000s.
 CENTURY_PIVOT = 69
 
+# More days than a four-digit year can hold.
+MAX_DAYS = 2_950_000
+
 
 def coerce_timestamp(c: Column | str) -> Column:
     """ISO date or date-time text as timestamp_ntz; impossible or other text is null."""
@@ -53,3 +57,14 @@ def timestamp_text(c: Column | str) -> Column:
 def date_text(c: Column | str) -> Column:
     """A date as ``yyyy-MM-dd``, null as empty; for recon keys."""
     return F.coalesce(_col(c).cast("string"), F.lit(""))
+
+
+def workbook_date_text(c: Column | str, first_day: Column | str) -> Column:
+    """A workbook's date number (days since ``first_day``) as date-time text, to the nearest second; other text as it is."""
+    t = strip_text(c)
+    days = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    # Numbers beyond the calendar's years stay as they are and are read as no date.
+    seconds = F.when(F.abs(days) < MAX_DAYS, F.floor(days * 86400 + 0.5))
+    whole_days = F.floor(seconds / 86400).cast("int")
+    since = F.make_dt_interval(whole_days, F.lit(0), F.lit(0), F.pmod(seconds, F.lit(86400)).cast("decimal(18,6)"))
+    return F.coalesce((_col(first_day).cast("timestamp_ntz") + since).cast("string"), _col(c))

@@ -10,6 +10,7 @@ A pivot would cost a second exchange and a join.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -131,14 +132,15 @@ def _in_group(feed: Feed) -> Column:
     return F.col("report_group") == feed.group
 
 
-def match_matrix(union: DataFrame) -> DataFrame:
+def match_matrix(union: DataFrame, *more: Column) -> DataFrame:
     """One row per match key: a 0/1 flag and the summed amount for each feed.
 
-    A feed with no rows still gets its columns, all zero.
+    A feed with no rows still gets its columns, all zero. ``more`` are further
+    aggregates over a key's rows.
     """
     flags = [F.max(F.when(_in_group(f), 1).otherwise(0)).cast("int").alias(f.column) for f in FEEDS]
     amounts = [sum0(F.when(_in_group(f), F.col("amount"))).alias(f"{f.column}_amount") for f in FEEDS]
-    return union.groupBy("match_key").agg(*flags, *amounts)
+    return union.groupBy("match_key").agg(*flags, *amounts, *more)
 
 
 def presence_matrix(union: DataFrame) -> DataFrame:
@@ -327,3 +329,32 @@ def settlement_breaks(labelled: DataFrame) -> DataFrame:
     return held.select("match_key", *AMOUNT_COLUMNS, F.array_compact(F.array(*differs)).alias("differing_feeds")).filter(
         F.size("differing_feeds") > 0
     )
+
+
+def match_rollforward(union: DataFrame, before: datetime.date, after: datetime.date) -> DataFrame:
+    """How each reference held at ``after`` moved since ``before``: cleared, still open or new.
+
+    At a report date the rows dated up to it count, and undated rows always do.
+    Both matches come from one aggregate over the stacked feeds.
+    """
+    def held(f: Feed, day: datetime.date) -> Column:
+        counts = F.coalesce(F.col("transaction_date") <= F.lit(day), F.lit(True))
+        return F.max(F.when(_in_group(f) & counts, 1).otherwise(0))
+
+    keys = union.groupBy("match_key").agg(
+        *[held(f, before).alias(f"_{f.column}") for f in FEEDS], *[held(f, after).alias(f.column) for f in FEEDS]
+    )
+    counted = keys.withColumns({
+        "available_before": sum((F.col(f"_{c}") for c in PRESENCE_COLUMNS), F.lit(0)).cast("int"),
+        "available_after": sum((F.col(c) for c in PRESENCE_COLUMNS), F.lit(0)).cast("int"),
+    }).filter("available_after > 0")
+    was, now, every = F.col("available_before"), F.col("available_after"), len(FEEDS)
+    movement = (
+        F.when(was == every, "Matched")
+        .when((was > 0) & (now == every), "Cleared")
+        .when(was > 0, "Still Open")
+        .when(now == every, "New Matched")
+        .otherwise("New Open")
+    )
+    status = match_status([F.col(c) for c in PRESENCE_COLUMNS], [f.group for f in FEEDS], now)
+    return counted.select("match_key", was, now, status.alias("match_status"), movement.alias("movement"))

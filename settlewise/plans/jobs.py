@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlewise.operators import chain as chain_ops
-from settlewise.operators import feeds, presence, reports
+from settlewise.operators import cases, feeds, presence, reports
 from settlewise.sources import bundles
-from settlewise.sources.tables import require_columns
+from settlewise.sources.tables import prepare_feed, require_columns
 
 CLEAN_DATA = "clean_data"
 
@@ -210,6 +210,18 @@ def run_chain_job(ledger_dir: str, transactions_dir: str, cms_dir: str, checkout
     return written.unionByName(extra)
 
 
+# ---------------------------------------------------------------- cases
+
+def run_case_job(ledger: DataFrame, checkout: DataFrame, transactions: DataFrame, cms: DataFrame, bundle_dir: str) -> DataFrame:
+    """Group the clean feeds' rows into cases; write ``members`` and, from that copy, ``cases``. Returns the cases."""
+    spark = ledger.sparkSession
+    bundles.write_table(cases.identified_rows(ledger, checkout, transactions, cms), bundle_dir, "identified_rows")
+    members = cases.case_members(bundles.read_table(spark, bundle_dir, "identified_rows"))
+    bundles.write_table(members, bundle_dir, "members")
+    bundles.write_table(cases.summarise_cases(bundles.read_table(spark, bundle_dir, "members")), bundle_dir, "cases")
+    return bundles.read_table(spark, bundle_dir, "cases")
+
+
 # ---------------------------------------------------------------- landing export files
 
 def land_workbooks(export_files: DataFrame, landing_dir: str, feeds_to_land) -> DataFrame:
@@ -244,3 +256,23 @@ def land_delimited(export_files: DataFrame, landing_dir: str, feed: str = "cms")
     exports.check_required_columns(exports.require_columns(export_files.filter(F.col("feed") == feed)))
     bundles.write_table(delimited.scan_delimited(export_files, feed), landing_dir, feed, _asc("file_name", "data_row"))
     return bundles.read_table(export_files.sparkSession, landing_dir, feed)
+
+
+def land_feed_tables(export_files: DataFrame, landing_dir: str) -> dict[str, DataFrame]:
+    """Land all export files and write the four raw feed tables from them, by table name.
+
+    Stops before any work if a file lacks a required column.
+    """
+    from settlewise.sources import exports, workbooks
+
+    spark = export_files.sparkSession
+    books = tuple(workbooks.WORKBOOK_LAYOUTS)
+    land_workbooks(export_files, landing_dir, books)
+    land_delimited(export_files, landing_dir)
+    first_days = workbooks.date_systems(export_files, books)
+    tables = {}
+    for feed, table in exports.TABLE_OF_FEED.items():
+        landed = bundles.read_table(spark, landing_dir, feed)
+        bundles.write_table(exports.feed_table(landed, feed, first_days if feed in books else None), landing_dir, table)
+        tables[table] = prepare_feed(bundles.read_table(spark, landing_dir, table), table)
+    return tables

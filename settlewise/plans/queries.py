@@ -25,7 +25,7 @@ from settlewise.functions.times import (
     timestamp_text,
 )
 from settlewise.operators import chain as chain_ops
-from settlewise.operators import feeds, presence, reports
+from settlewise.operators import feeds, pairing, presence, reports
 from settlewise.operators.quality import drop_blank_rows as drop_blank_rows_op
 from settlewise.operators.quality import drop_total_rows as drop_total_rows_op
 from settlewise.plans import jobs
@@ -34,6 +34,7 @@ from settlewise.sources.tables import LEDGER_COLUMNS, read_feed
 
 # Last day of the reporting period.
 REPORT_DATE = datetime.date(2024, 9, 30)
+PREVIOUS_REPORT_DATE = datetime.date(2024, 8, 31)
 
 LEDGER, GATEWAY, TRANSACTIONS, CMS = "gl_lines", "gateway_actions", "txn_log", "cms_postings"
 
@@ -378,6 +379,23 @@ def _chain_inputs(spark, data_dir):
     )
 
 
+
+def match_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References cleared, still open or new between the last two month ends."""
+    return presence.match_rollforward(_union(spark, data_dir, with_details=False), PREVIOUS_REPORT_DATE, REPORT_DATE)
+
+
+def link_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of all feeds grouped into cases by shared identifiers; their members are written too."""
+    clean = (_ledger(spark, data_dir), _checkout_typed(spark, data_dir), _transactions(spark, data_dir), _cms(spark, data_dir))
+    return jobs.run_case_job(*clean, _bundle(spark, "cases"))
+
+
+def pair_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posted transactions paired one to one with card-system postings, and the rows left over."""
+    return pairing.pair_postings(_transactions(spark, data_dir), _cms(spark, data_dir))
+
+
 def chain_gl_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     hop = chain_ops.chain_gl_transactions(_ledger(spark, data_dir), _transactions(spark, data_dir))
     return hop.select("gl_row_id", "prefix", "txn_row_id", "contract_number")
@@ -501,6 +519,14 @@ def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.land_delimited(_exports(spark, data_dir), _bundle(spark, "landed_cms"))
 
 
+def reconcile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The presence match straight from the export files: land them, fill the feed tables, match."""
+    tables = jobs.land_feed_tables(_exports(spark, data_dir), _bundle(spark, "landed_feeds"))
+    bundle = _bundle(spark, "presence")
+    jobs.run_presence_job(*[tables[n] for n in (LEDGER, GATEWAY, TRANSACTIONS, CMS)], bundle)
+    return bundles.read_table(spark, bundle, "match_status_all").select(*presence.LABELLED_COLUMNS)
+
+
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     from settlewise.sources import exports
 

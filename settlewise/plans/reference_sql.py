@@ -461,6 +461,40 @@ STREAM_PRESENCE_MATRIX_SQL = RECONCILE_PRESENCE_SQL
 # carries further feed columns after these.
 RECONCILE_CHAIN_SQL = _with("SELECT * FROM chain_flags")
 
+PAIR_POSTINGS_SQL = _with("""
+  SELECT txn_row_id, cms_row_id, coalesce(t.reference, c.reference) AS reference, coalesce(t.amount, c.amount) AS amount,
+         CASE WHEN cms_row_id IS NULL THEN 'Missing in CMS' WHEN txn_row_id IS NULL THEN 'Missing in Transactions'
+              ELSE 'Paired' END AS status
+  FROM (SELECT row_id AS txn_row_id, contract_number AS reference, amount,
+               row_number() OVER (PARTITION BY contract_number, amount ORDER BY row_id) AS nth
+        FROM clean_tx WHERE is_way4_posted = 1) t
+  FULL JOIN (SELECT row_id AS cms_row_id, target_number AS reference, settl_amount AS amount,
+                    row_number() OVER (PARTITION BY target_number, settl_amount ORDER BY row_id) AS nth
+             FROM clean_cms) c
+  ON t.reference = c.reference AND t.amount = c.amount AND t.nth = c.nth AND t.reference <> ''""")
+
+MATCH_ROLLFORWARD_SQL = _with("""
+  SELECT match_key, available_before, available_after, match_status,
+         CASE WHEN available_before = 4 THEN 'Matched'
+              WHEN available_before > 0 AND available_after = 4 THEN 'Cleared'
+              WHEN available_before > 0 THEN 'Still Open'
+              WHEN available_after = 4 THEN 'New Matched' ELSE 'New Open' END AS movement
+  FROM (
+    SELECT match_key,
+           CAST(count(DISTINCT report_group) FILTER (WHERE coalesce(transaction_date, DATE '1900-01-01') <= DATE '2024-08-31') AS INTEGER)
+             AS available_before,
+           CAST(count(DISTINCT report_group) AS INTEGER) AS available_after,
+           list_sort(list(DISTINCT report_group)) AS held
+    FROM union_feeds WHERE transaction_date IS NULL OR transaction_date <= DATE '2024-09-30' GROUP BY match_key) k
+  JOIN (
+    SELECT held, CASE WHEN len(held) = 4 THEN 'Matched in All Reports'
+                      WHEN len(held) = 1 THEN 'Completely Not Matched - Available only in ' || held[1]
+                      ELSE 'Partial Match - Available in ' || array_to_string(list_filter(feeds, lambda f: list_contains(held, f)), ' and ')
+                        || ' but Not Available in '
+                        || array_to_string(list_filter(feeds, lambda f: NOT list_contains(held, f)), ' and ') END AS match_status
+    FROM (SELECT DISTINCT list_sort(list(DISTINCT report_group)) AS held, ['GL', 'Checkout', 'Transactions', 'CMS'] AS feeds
+          FROM union_feeds WHERE transaction_date IS NULL OR transaction_date <= DATE '2024-09-30' GROUP BY match_key)) USING (held)""")
+
 # Same rows as the per-feed totals with the grand total; the order is checked by tests.
 ORDERED_REPORT_SQL = SOURCE_GRAND_TOTAL_SQL
 
