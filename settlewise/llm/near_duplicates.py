@@ -8,7 +8,7 @@ the probability of their weighted Jaccard similarity, and only about
 
 Coordinates are joined in bands. Within a bucket no pairs are listed: each text
 is compared with a few leaders. As long as this yields new links, buckets that
-still span several classes draw twice as many new leaders from their smallest
+still span several classes draw more new leaders from their smallest
 classes, so a text left over soon meets all others of its buckets. A link needs an exact similarity
 at or above the threshold. Texts linked directly or through others form a class.
 
@@ -212,10 +212,10 @@ def _orders(draw: int) -> list[Column]:
     """Random orders of a bucket's texts, each of which gives a leader.
 
     By the first, the buckets of a group tend to have the same leader; the others
-    are each bucket's own. Each draw has twice as many, up to 64, as the links still
+    are each bucket's own. Each draw has four times as many, up to 64, as the links still
     missing are those of texts with ever fewer of them.
     """
-    own = [F.xxhash64(F.lit(draw), F.lit(i), "text_id", "bucket") for i in range(2 ** min(draw, 6) - 1)]
+    own = [F.xxhash64(F.lit(draw), F.lit(i), "text_id", "bucket") for i in range(4 ** min(draw, 3) - 1)]
     return [F.xxhash64(F.lit(draw), "text_id"), *own]
 
 
