@@ -11,7 +11,7 @@ Two streaming queries, each with its state and progress in its own checkpoint:
 2. Those deltas, stacked with one row per gateway action, transaction and CMS
    posting, are summed per match key in ``update`` mode; flags are "count above
    zero", and each changed key is upserted with its amounts, feed count and
-   label into a hash-bucketed table.
+   label.
 
 After every row has arrived the table holds exactly the batch presence match.
 """

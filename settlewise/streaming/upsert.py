@@ -1,87 +1,46 @@
-"""Upsert sink for streaming aggregates: replace changed keys in a Parquet table.
+"""Upsert sink for streaming aggregates: append changed keys, read the latest of each.
 
 A streaming aggregation in ``update`` mode emits, per micro-batch, the full
-current values of every key that changed. This sink merges them into a Parquet
-table partitioned into hash buckets of the key: only the buckets a batch
-touches are rewritten (dynamic partition overwrite), so a batch costs the size
-of the keys it changed and their buckets, not of the whole table.
+current values of every key that changed. This sink writes them to a folder of
+the batch's own and changes no earlier file, so a batch costs the keys it
+changed, and a stop at any point loses nothing: the replay writes the same
+folder again, and until then each key has its value of the batch before.
 
-Writing full values makes the sink idempotent: if a batch is replayed after a
-failure, the same rows are written again and the table ends the same. Progress
-and state live in the stream's checkpoint, so a restart resumes without losing
-or double-counting input.
+Readers take each key's row of its latest batch. Old values stay on disk; to
+shed them, write the result of ``read_upserted`` to a table of its own.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from settlewise.sources.bundles import shared_dir
+BATCH, KEY = "_batch", "_key"
 
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 16
 
+def upsert(batch: DataFrame, batch_id: int, table_dir: str, keys: Sequence[str]) -> None:
+    """Write ``batch`` (full values of changed keys) as the newest values of the table at ``table_dir``.
 
-def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def _existing(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table_dir)
-    except AnalysisException:
-        return None
-
-
-def upsert(batch: DataFrame, table_dir: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge ``batch`` (full values of changed keys) into the table at ``table_dir``.
-
-    Keys compare null-safely, so a null key (an undated day) is a key like any
-    other. The merged buckets are checkpointed to the shared folder before the
-    overwrite, since the overwrite replaces files the merge reads.
+    A null key (an undated day) is a key like any other.
     """
-    spark = batch.sparkSession
-    shared_dir(spark)
-    changed = batch.withColumn(BUCKET, bucket_of(keys, buckets))
-    existing = _existing(spark, table_dir)
-    if existing is None:
-        merged = changed
-    else:
-        touched = changed.select(BUCKET).distinct()
-        changed_keys = changed.select(*[F.col(k).alias(f"_new_{k}") for k in keys], F.col(BUCKET).alias("_new_bucket"))
-        same_key = [existing[k].eqNullSafe(changed_keys[f"_new_{k}"]) for k in keys]
-        same_key.append(existing[BUCKET] == changed_keys["_new_bucket"])
-        cond = same_key[0]
-        for c in same_key[1:]:
-            cond = cond & c
-        kept = existing.join(touched, BUCKET, "left_semi").join(changed_keys, cond, "left_anti")
-        merged = kept.unionByName(changed.select(*existing.columns))
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_dir)
-    )
+    keyed = batch.withColumn(KEY, F.to_json(F.struct(*keys)))
+    keyed.write.mode("overwrite").parquet(os.path.join(table_dir, f"{BATCH}={batch_id}"))
 
 
-def upserter(table_dir: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS):
+def upserter(table_dir: str, keys: Sequence[str]):
     """A ``foreachBatch`` function that upserts each micro-batch into ``table_dir``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            upsert(batch, table_dir, keys, buckets)
-        finally:
-            batch.unpersist()
+        upsert(batch, batch_id, table_dir, keys)
 
     return write
 
 
 def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The upserted table without its bucket column."""
-    return spark.read.parquet(table_dir).drop(BUCKET)
+    """The latest row of every key. Each task sends at most one row per key to the shuffle."""
+    newest = Window.partitionBy(KEY).orderBy(F.desc(BATCH))
+    rows = spark.read.parquet(table_dir).withColumn("_rank", F.row_number().over(newest))
+    return rows.filter(F.col("_rank") == 1).drop("_rank", KEY, BATCH)

@@ -160,14 +160,17 @@ def test_export_landing_lands_each_file_once_across_batches_and_restarts(spark):
     assert spark.read.parquet(os.path.join(landing, "cms")).count() == 2
 
 
-def test_upsert_replay_is_idempotent_and_null_keys_are_keys(spark):
+def test_upsert_survives_a_stopped_write_and_a_replay_and_null_keys_are_keys(spark):
     from settlewise.streaming.upsert import upsert
 
     table = os.path.join(tempfile.mkdtemp(prefix="settlewise-upsert-"), "t")
     first = spark.createDataFrame([(None, 1), ("2024-08-01", 2), ("2024-08-02", 3)], "day string, n int")
-    upsert(first, table, ["day"], buckets=4)
+    upsert(first, 0, table, ["day"])
     change = spark.createDataFrame([(None, 10), ("2024-08-02", 30), ("2024-08-03", 4)], "day string, n int")
-    upsert(change, table, ["day"], buckets=4)
-    upsert(change, table, ["day"], buckets=4)  # a replayed batch
+    # What a write leaves behind that stops before its files are moved in place.
+    os.makedirs(os.path.join(table, "_batch=1", "_temporary", "0"))
+    assert sorted(r.n for r in read_upserted(spark, table).collect()) == [1, 2, 3]
+    upsert(change, 1, table, ["day"])
+    upsert(change, 1, table, ["day"])  # a replayed batch
     got = collections.Counter(tuple(r) for r in read_upserted(spark, table).select("day", "n").collect())
     assert got == collections.Counter([(None, 10), ("2024-08-01", 2), ("2024-08-02", 30), ("2024-08-03", 4)])
