@@ -1,18 +1,11 @@
 """Documents that hold passages of a benchmark, exact or slightly edited.
 
-Texts and items are sequences of word hashes. A CGK random walk reads a window
-of a text and copies each word one or more times, by random bits of the word, so
-that two windows a few edits apart soon walk in step again: edit distance
-becomes Hamming distance. Locality-sensitive hashing samples a few positions of
-the walk; it is repeated until two windows at the allowed distance agree in one
-sample with the wanted probability. Each candidate is then checked by its exact
-edit distance in words.
-
-Windows have the size of an item. Only those are embedded that share enough runs
-of three words with it: each edit breaks at most three of an item's runs, so a
-passage at the allowed distance keeps the others and nothing is lost. Items under
-three words are too short to tell and never match.
-Null and empty texts match nothing.
+Texts and items are sequences of word hashes. Each edit breaks at most three of
+an item's runs of three words, so a passage at the allowed distance keeps the
+others, at places in the text that lie close together. Only where that many are
+found is the exact edit distance in words calculated: no passage is missed,
+wherever its edits are. Items under three words are too short to tell and never
+match. Null and empty texts match nothing.
 """
 
 from __future__ import annotations
@@ -26,13 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlewise.llm.words import mix, runs, word_hashes
+from settlewise.llm.words import runs, word_hashes
 
 SIMILARITY = 0.8
 SEED_WORDS = 3
-# Positions per sample, and the share of walk positions that agree at the allowed distance (measured on random edits).
-SAMPLED, AGREEING = 2, 0.35
-RECALL = 0.99
 # Largest total number of item words that is sent to every task.
 MAX_ITEM_WORDS = 20_000_000
 
@@ -42,33 +32,6 @@ def allowed_edits(n: int, similarity: float = SIMILARITY) -> int:
     return max(0, min(math.floor(n * (1 - similarity) + 1e-9), (n - SEED_WORDS) // SEED_WORDS))
 
 
-def random_walk(windows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """CGK embedding of each row (word hashes padded to one width) into twice as many positions."""
-    at = np.zeros(len(windows), np.int64)
-    rows = np.arange(len(windows))
-    out = np.zeros((len(windows), 2 * windows.shape[1]), np.uint64)
-    for step in range(out.shape[1]):
-        inside = at < lengths
-        word = np.where(inside, windows[rows, np.minimum(at, windows.shape[1] - 1)], np.uint64(0))
-        out[:, step] = word
-        bits = mix(word + np.uint64((step + 1) << 32)) >> np.uint64(40)
-        at += inside & (bits & np.uint64(1)).astype(bool)
-    return out
-
-
-def sample_keys(walks: np.ndarray, lengths: np.ndarray, recall: float = RECALL, seed: int = 11) -> np.ndarray:
-    """One hash per walk and repetition, each of ``SAMPLED`` random positions within twice the length."""
-    repeats = math.ceil(math.log(1 - recall) / math.log(1 - AGREEING**SAMPLED))
-    places = np.random.default_rng(seed).random((repeats, SAMPLED))
-    keys = np.zeros((len(walks), repeats), np.uint64)
-    rows = np.arange(len(walks))
-    for r in range(repeats):
-        for place in places[r]:
-            at = (place * 2 * lengths).astype(np.int64)
-            keys[:, r] = mix(keys[:, r] * np.uint64(0x9E3779B97F4A7C15) + walks[rows, at] + np.uint64(r + 1))
-    return keys
-
-
 def passage_distance(item: np.ndarray, text: np.ndarray) -> int:
     """Least number of word edits that turn ``item`` into any stretch of ``text``."""
     row = np.zeros(len(text) + 1, np.int64)
@@ -83,7 +46,7 @@ def passage_distance(item: np.ndarray, text: np.ndarray) -> int:
 
 @dataclass
 class BenchmarkIndex:
-    """Items as word hashes, with the runs of three words that lead to them and their sampled keys."""
+    """Items as word hashes, with the runs of three words that lead to them."""
 
     ids: list
     items: list[np.ndarray]
@@ -102,17 +65,10 @@ class BenchmarkIndex:
             self.seeds = np.concatenate(seeds)[order]
             self.seed_item = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])[order]
             self.seed_at = np.concatenate([np.arange(len(s)) for s in seeds])[order]
-            self.keys = sample_keys(random_walk(self._padded(self.items), self.lengths), self.lengths)
             # One bit per value of a seed's lowest 22 bits rules most words of a text out at once.
             self.maybe = np.zeros(1 << 22, bool)
             self.maybe[self.seeds & np.uint64((1 << 22) - 1)] = True
 
-    def _padded(self, windows: list[np.ndarray]) -> np.ndarray:
-        out = np.zeros((len(windows), self.width), np.uint64)
-        for row, w in zip(out, windows, strict=True):
-            row[: len(w)] = w
-        return out
-
     def find(self, text: np.ndarray) -> list[tuple[int, int, int]]:
         """(item, first word, edits) of the closest passage of each item that the text holds."""
         if not self.items or len(text) < SEED_WORDS:
@@ -126,25 +82,21 @@ class BenchmarkIndex:
         hit = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         # Where the item would begin; edits shift this by their number at most, to either side.
         span = len(text) + 2 * self.width
-        places = np.sort(self.seed_item[hit] * span + np.repeat(at, n) - self.seed_at[hit] + self.width)
+        places, n = np.unique(self.seed_item[hit] * span + np.repeat(at, n) - self.seed_at[hit] + self.width, return_counts=True)
         item = places // span
-        together = np.searchsorted(places, places + 2 * self.edits[item], "right") - np.arange(len(places))
-        places = np.unique(places[together >= self.shared[item]])
-        item, start = places // span, np.maximum(places % span - self.width, 0)
+        sums = np.append(0, np.cumsum(n))
+        together = sums[np.searchsorted(places, places + 2 * self.edits[item], "right")] - sums[:-1]
+        near = np.flatnonzero(together >= self.shared[item])
+        # Places with most runs come first, as an exact passage there ends the search for its item.
+        near = near[np.argsort(-n[near], kind="stable")]
         best: dict[int, tuple[int, int]] = {}
-        for a in range(0, len(item), 4096):
-            some, begin = item[a : a + 4096], start[a : a + 4096]
-            places = begin[:, None] + np.arange(self.width)
-            lengths = np.minimum(self.lengths[some], len(text) - begin)
-            windows = np.where(places < len(text), text[np.minimum(places, len(text) - 1)], np.uint64(0))
-            keys = sample_keys(random_walk(windows, lengths), self.lengths[some])
-            for i, s in zip(some[near := (keys == self.keys[some]).any(1)].tolist(), begin[near].tolist(), strict=True):
-                if i in best and best[i][0] == 0:
-                    continue
-                size, edits = len(self.items[i]), int(self.edits[i])
-                distance = passage_distance(self.items[i], text[max(0, s - edits) : s + size + edits])
-                if distance <= edits and (i not in best or distance < best[i][0]):
-                    best[i] = distance, s
+        for i, s in zip(item[near].tolist(), np.maximum(places[near] % span - self.width, 0).tolist(), strict=True):
+            if i in best and best[i][0] == 0:
+                continue
+            size, edits = len(self.items[i]), int(self.edits[i])
+            distance = passage_distance(self.items[i], text[max(0, s - edits) : s + size + edits])
+            if distance <= edits and (i not in best or distance < best[i][0]):
+                best[i] = distance, s
         return [(i, s, distance) for i, (distance, s) in best.items()]
 
 

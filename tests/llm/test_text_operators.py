@@ -220,6 +220,22 @@ def test_passages_within_the_allowed_edits_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == expected
 
 
+def test_passages_are_found_wherever_their_edits_are():
+    rng = np.random.default_rng(6)
+    items = [word_hashes(" ".join(f"w{i}x{k}" for k in range(15 + i))) for i in range(45)]
+    index = contamination.BenchmarkIndex(list(range(45)), items)
+    for i, item in enumerate(items):
+        edits = contamination.allowed_edits(len(item))
+        new = rng.integers(1, 2**63, len(item)).astype(np.uint64)
+        cases = [np.append(new[:1], item[1:]), item[1:], np.append(new[:edits], item[edits:]), item[edits:], item[:-edits]]
+        for at in range(0, len(item) - edits):
+            cases.append(np.concatenate([item[:at], new[:edits], item[at + edits :]]))
+            cases.append(np.concatenate([item[:at], new[:edits], item[at:]]))
+        for passage in cases:
+            around = rng.integers(1, 2**63, 40).astype(np.uint64)
+            assert [f[0] for f in index.find(np.concatenate([around[:20], passage, around[20:]]))] == [i]
+
+
 def test_passage_distance_against_plain_dynamic_programming():
     rng = np.random.default_rng(2)
     for _ in range(50):
