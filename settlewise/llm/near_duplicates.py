@@ -9,8 +9,9 @@ the probability of their weighted Jaccard similarity, and only about
 Coordinates are joined in bands. Within a bucket no pairs are listed: each text
 is compared with a few leaders. As long as this yields new links, buckets that
 still span several classes draw more new leaders from their smallest
-classes, so a text left over soon meets all others of its buckets. A link needs an exact similarity
-at or above the threshold. Texts linked directly or through others form a class.
+classes. The texts of buckets that are still open then are joined by their rarest runs, of which
+two similar texts always share one, so no link between them is left to chance. A link needs an exact
+similarity at or above the threshold. Texts linked directly or through others form a class.
 
 Texts with equal runs are one before any comparison, so large groups of copies
 cost as much as one text. A text of which more than the allowed share of runs
@@ -37,6 +38,8 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 # 20 bands of 5 coordinates find a pair of similarity 0.8 with probability 0.9996.
 BANDS, BAND_ROWS = 20, 5
+# Draws of leaders, which bring most links cheaply; the join by rare runs finds the others.
+DRAWS = 2
 
 # Ranks are cut at powers of two; each range of ranks holds darts of its own.
 _EDGES = np.concatenate([[0.0], 2.0 ** np.arange(-10, 41)])
@@ -219,6 +222,30 @@ def _orders(draw: int) -> list[Column]:
     return [F.xxhash64(F.lit(draw), "text_id"), *own]
 
 
+def _rare_run_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+    """``a`` and ``b``: all pairs of texts of different classes that can reach ``similarity``, and few others.
+
+    ``texts`` has ``text_id``, ``class_id`` and ``runs``. With the runs of all texts in one order, the rarest
+    first, the first run that two similar texts share comes so early in both that enough others can follow.
+    """
+    each = texts.select("text_id", F.explode("runs").alias("run"))
+    counts = each.groupBy("run").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = each.join(counts, "run").groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("_shared"))
+    sized = texts.select("text_id", "class_id", F.size("runs").alias("size")).join(shared, "text_id")
+    least = F.ceil(F.col("size") * similarity - 1e-6).cast("int")
+    early = sized.filter(F.size("_shared") >= least).select(
+        "text_id", "class_id", "size", F.size("_shared").alias("_n"),
+        F.posexplode(F.slice("_shared", F.lit(1), F.size("_shared") - least + 1)).alias("_at", "_run"),
+    )
+    early = early.select("text_id", "class_id", "size", F.col("_run.run").alias("run"), (F.col("_n") - F.col("_at")).alias("left"))
+    several = early.groupBy("run").agg(F.min("class_id").alias("_a"), F.max("class_id").alias("_b")).filter("_a < _b")
+    early = early.join(several.select("run"), "run").checkpoint()
+    x, y = early.alias("x"), early.alias("y")
+    needed = (F.col("x.size") + F.col("y.size")) * (similarity / (1 + similarity)) - 1e-6
+    met = x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.class_id") < F.col("y.class_id")) & (F.least("x.left", "y.left") >= needed))
+    return met.select(F.least("x.text_id", "y.text_id").alias("a"), F.greatest("x.text_id", "y.text_id").alias("b")).distinct()
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``class_id``, the least doc_id of its class, for every document.
 
@@ -253,28 +280,10 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     runs_of = sets.select("doc_id", "runs")
     outlines = sets.select("doc_id", "outline", F.size("runs").alias("size"))
     tried = classes = None
-    still_open = buckets
-    draw = 0
-    while True:
-        draw += 1
-        members = still_open.withColumns({"class_id": F.col("text_id"), "size": F.lit(1).cast("long")})
-        if classes is not None:
-            members = still_open.join(classes, F.col("text_id") == F.col("id"), "left").select(
-                "bucket", "text_id", F.coalesce("component", "text_id").alias("class_id"), F.coalesce("size", F.lit(1)).alias("size")
-            )
-        leaders = members.groupBy("bucket").agg(
-            F.array(*[F.min(F.struct("size", order, "text_id", "class_id")) for order in _orders(draw)]).alias("_leaders"),
-            F.min("class_id").alias("_a"),
-            F.max("class_id").alias("_b"),
-        )
-        # A bucket within one class needs no further look.
-        leaders = leaders.filter("_a < _b").select(
-            "bucket", F.array_distinct(F.transform("_leaders", lambda x: F.struct(x.text_id.alias("text_id"), x.class_id.alias("class_id")))).alias("_leaders")
-        ).checkpoint()
-        others = F.filter("_leaders", lambda x: x.class_id != F.col("class_id"))
-        met = members.join(leaders, "bucket").select("text_id", F.explode(others).alias("leader"))
-        still_open = buckets.join(leaders.select("bucket"), "bucket", "left_semi")
-        pairs = met.select(F.least("text_id", "leader.text_id").alias("a"), F.greatest("text_id", "leader.text_id").alias("b")).distinct()
+
+    def new_links(pairs: DataFrame) -> DataFrame:
+        """The pairs not compared before that are similar."""
+        nonlocal tried
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         # Most pairs fall by their outlines, so few runs are sent.
@@ -285,7 +294,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
             .checkpoint()
         )
         tried = compared.select("a", "b") if tried is None else tried.unionByName(compared.select("a", "b"))
-        new = (
+        return (
             compared.filter("possible")
             .join(runs_of.toDF("a", "runs_a"), "a")
             .join(runs_of.toDF("b", "runs_b"), "b")
@@ -293,13 +302,49 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
             .select("a", "b")
             .checkpoint()
         )
-        if new.isEmpty():
-            break
+
+    def with_classes(rows: DataFrame) -> DataFrame:
+        """``rows`` with the ``class_id`` of each text_id so far, and the ``size`` of that class."""
+        if classes is None:
+            return rows.withColumns({"class_id": F.col("text_id"), "size": F.lit(1).cast("long")})
+        return rows.join(classes, F.col("text_id") == F.col("id"), "left").select(
+            *[rows[c] for c in rows.columns], F.coalesce("component", "text_id").alias("class_id"), F.coalesce("size", F.lit(1)).alias("size")
+        )
+
+    def merged(new: DataFrame) -> DataFrame:
+        """The classes after ``new`` links."""
         # Earlier classes enter as one link per text, however many links made them.
         known = new if classes is None else new.unionByName(classes.select(F.col("id").alias("a"), F.col("component").alias("b")))
         components = connected_components(known)
         sizes = components.groupBy(F.col("component").alias("_of")).agg(F.count(F.lit(1)).alias("size"))
-        classes = components.join(sizes, F.col("component") == F.col("_of")).drop("_of").checkpoint()
+        return components.join(sizes, F.col("component") == F.col("_of")).drop("_of").checkpoint()
+
+    still_open = buckets
+    for draw in range(1, DRAWS + 1):
+        members = with_classes(still_open)
+        leaders = members.groupBy("bucket").agg(
+            F.array(*[F.min(F.struct("size", order, "text_id", "class_id")) for order in _orders(draw)]).alias("_leaders"),
+            F.min("class_id").alias("_a"),
+            F.max("class_id").alias("_b"),
+        )
+        # A bucket within one class needs no further look.
+        leaders = leaders.filter("_a < _b").select(
+            "bucket", F.array_distinct(F.transform("_leaders", lambda x: F.struct(x.text_id.alias("text_id"), x.class_id.alias("class_id")))).alias("_leaders")
+        ).checkpoint()
+        others = F.filter("_leaders", lambda x: x.class_id != F.col("class_id"))
+        met = members.join(leaders, "bucket").select("text_id", F.explode(others).alias("leader"))
+        still_open = buckets.join(leaders.select("bucket"), "bucket", "left_semi")
+        new = new_links(met.select(F.least("text_id", "leader.text_id").alias("a"), F.greatest("text_id", "leader.text_id").alias("b")).distinct())
+        if new.isEmpty():
+            break
+        classes = merged(new)
+
+    members = with_classes(still_open)
+    spans = members.groupBy("bucket").agg(F.min("class_id").alias("_a"), F.max("class_id").alias("_b")).filter("_a < _b")
+    rest = members.join(spans.select("bucket"), "bucket").select("text_id", "class_id").distinct()
+    new = new_links(_rare_run_pairs(rest.join(runs_of.withColumnRenamed("doc_id", "text_id"), "text_id").checkpoint(), similarity))
+    if not new.isEmpty():
+        classes = merged(new)
 
     named = texts.select("content", F.col("text_id").alias("class_id"))
     if classes is not None:

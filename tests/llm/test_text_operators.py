@@ -156,6 +156,18 @@ def test_near_duplicates_against_all_pairs(spark):
     assert near_duplicates.near_duplicate_classes(documents.limit(0)).count() == 0
 
 
+def test_near_duplicates_that_never_lead_a_bucket(spark, monkeypatch):
+    # All texts share a passage and their other parts with some, so buckets are full, but only the last two are similar enough.
+    template = made_up_words(1, 100)
+    parts = [[f"p{i}x{k}" for k in range(14)] for i in range(20)]
+    texts = [[*template, *parts[i], *parts[j]] for i in range(20) for j in range(i)]
+    texts.append(["changed", *texts[-1][1:]])
+    monkeypatch.setattr(near_duplicates, "_orders", lambda draw: [F.col("text_id") + 0])
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, DOCS)).filter("doc_id != class_id").collect()
+    assert [tuple(r) for r in found] == [(len(texts) - 1, len(texts) - 2)]
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     found = Tokenizer.from_str(bpe.tokenizer_json())
