@@ -114,7 +114,7 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
 
 
 def main_text(html: str | None) -> str:
-    """Text of the article, one line per block, character references decoded and white space collapsed."""
+    """Text of the article, blocks joined by two newlines, character references decoded and white space collapsed."""
     lines, weights = page_lines(html) if html else ([], [])
     # Stretches of lines between the empty runs: each begins at a surge and ends at a dive if its sums reach one.
     stretches, start = [], None
@@ -128,7 +128,7 @@ def main_text(html: str | None) -> str:
     if not stretches:
         return ""
     kept = [s for s in stretches if s[0] >= SURGE] or [max(stretches, key=lambda s: s[1])]
-    return "\n".join(line for _, _, a, b in kept for line in lines[a:b])
+    return "\n\n".join(line for _, _, a, b in kept for line in lines[a:b])
 
 
 def extract_main_text(html: Column | str) -> Column:

@@ -97,7 +97,7 @@ def test_main_text_keeps_the_article_only():
         f"<div class=\"ad\">Buy</div><p>After</p><p>{long}</p></div><div class=comments><p>{long}</p></div><footer>&copy;</footer>"
     )
     text = long.strip()
-    assert pages.main_text(html) == f"Head & line\n{text}\nShort. one\ntwo\nAfter\n{text}"
+    assert pages.main_text(html) == f"Head & line\n\n{text}\n\nShort. one\n\ntwo\n\nAfter\n\n{text}"
     assert pages.main_text(None) == pages.main_text("") == pages.main_text("<p></p>") == ""
     assert pages.main_text("plain <b>words") == "plain words"
 
