@@ -51,12 +51,18 @@ BOILERPLATE_NAMES = re.compile(
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
+# Names that say what an element has beside it, not what it is.
+_BESIDE = re.compile(r"(?<![\w-])(?:has|with|without|no)[_-][\w-]+", re.I)
+# A section named by its title, such as related-work, is told by the last word of the name.
+_FIRST_WORDS = re.compile(r"[\w-]+[_-](?=\w)")
+
 def _is_boilerplate(tag: str, attrs: str, open_tags: list[str]) -> bool:
     if tag in BOILERPLATE or (tag == "header" and "article" not in open_tags):
         return True
-    if not attrs or tag in ("html", "body", "main"):
+    if not attrs or tag in ("html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"):
         return False
-    return any(BOILERPLATE_NAMES.search(" ".join(m)) for m in _NAMES.findall(attrs))
+    names = _BESIDE.sub(" ", " ".join(" ".join(m) for m in _NAMES.findall(attrs)))
+    return bool(BOILERPLATE_NAMES.search(_FIRST_WORDS.sub("", names) if tag == "section" else names))
 
 
 def page_lines(html: str) -> tuple[list[str], list[int]]:

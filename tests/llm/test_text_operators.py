@@ -102,6 +102,13 @@ def test_main_text_keeps_the_article_only():
     assert pages.main_text("plain <b>words") == "plain words"
 
 
+def test_main_text_is_not_lost_by_a_name():
+    long = ("A long sentence of the article that carries its text. " * 3).strip()
+    for tag in ("article class='post has-sidebar'", "div id=content class='with-sidebar'", "section id='related-work'"):
+        html = f"<{tag}><h1 class='page-header'>Head</h1><p>{long}</p></{tag.split()[0]}><div class='sidebar'>{long}</div>"
+        assert pages.main_text(html) == f"Head\n\n{long}"
+
+
 def test_shards_are_full_to_within_one_and_move_little(spark):
     rows = spark.range(1000).select(F.col("id").alias("doc_id")).union(spark.createDataFrame([(None,), (7,), (7,)], "doc_id long"))
     found = [r for r in sharding.assign_shards(rows, "doc_id", 7).collect()]
