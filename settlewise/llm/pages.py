@@ -3,8 +3,8 @@
 The markup is stripped so that each block of the page is one line. Parts that
 are never article text (scripts, forms, navigation, footers, adverts, comment
 threads, ...) leave an empty stretch. Over a sliding window of lines the text
-lengths are summed: where the sum surges the article begins, where it falls to
-nothing the article ends, and the lines in between are kept, short ones too.
+lengths are summed, and stretches whose sum surges are kept whole. Short ones
+stay too if they lie between those or in the same article or container.
 Text inside links does not count towards the sums, so link lists do not surge.
 
 Null and empty pages give an empty text. Pages whose text never surges give
@@ -55,6 +55,9 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\
 _BESIDE = re.compile(r"(?<![\w-])(?:has|with|without|no)[_-][\w-]+", re.I)
 # A section named by its title, such as related-work, is told by the last word of the name.
 _FIRST_WORDS = re.compile(r"[\w-]+[_-](?=\w)")
+# Elements that hold the parts of one text.
+CONTAINERS = frozenset("article div main section td".split())
+
 
 def _is_boilerplate(tag: str, attrs: str, open_tags: list[str]) -> bool:
     if tag in BOILERPLATE or (tag == "header" and "article" not in open_tags):
@@ -65,9 +68,14 @@ def _is_boilerplate(tag: str, attrs: str, open_tags: list[str]) -> bool:
     return bool(BOILERPLATE_NAMES.search(_FIRST_WORDS.sub("", names) if tag == "section" else names))
 
 
-def page_lines(html: str) -> tuple[list[str], list[int]]:
-    """The page's lines and how much text outside links each has; a left-out part is a run of empty lines."""
-    lines, weights = [], []
+def page_lines(html: str) -> tuple[list[str], list[int], list[int]]:
+    """The page's lines, how much text outside links each has and the number of its article or else container.
+
+    A left-out part is a run of empty lines.
+    """
+    lines, weights, homes = [], [], []
+    containers: list[tuple[int, str, int]] = []
+    opened = 0
     text: list[str] = []
     weight = skipped = links = at = 0
     open_tags: list[str] = []
@@ -78,6 +86,8 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
         if line:
             lines.append(line)
             weights.append(min(weight, len(line)))
+            around = [c for c in containers if c[1] in ("article", "main")] or containers
+            homes.append(around[-1][2] if around else 0)
         text.clear()
         weight = 0
 
@@ -101,6 +111,8 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
                     last = open_tags.pop()
                     if last == tag:
                         break
+                while containers and containers[-1][0] > len(open_tags):
+                    containers.pop()
                 if skipped and len(open_tags) < skipped:
                     skipped = 0
             links = links and tag != "a"
@@ -112,17 +124,21 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
                 end_line()
                 lines.extend([""] * WINDOW)
                 weights.extend([0] * WINDOW)
+                homes.extend([0] * WINDOW)
                 skipped = len(open_tags)
+            if tag in CONTAINERS:
+                opened += 1
+                containers.append((len(open_tags), tag, opened))
             links = links or tag == "a"
     add(html[at:])
     end_line()
-    return lines, weights
+    return lines, weights, homes
 
 
 def main_text(html: str | None) -> str:
     """Text of the article, blocks joined by two newlines, character references decoded and white space collapsed."""
-    lines, weights = page_lines(html) if html else ([], [])
-    # Stretches of lines between the empty runs: each begins at a surge and ends at a dive if its sums reach one.
+    lines, weights, homes = page_lines(html) if html else ([], [], [])
+    # Stretches of lines between the empty runs.
     stretches, start = [], None
     for i, line in enumerate([*lines, ""]):
         if line and start is None:
@@ -134,6 +150,9 @@ def main_text(html: str | None) -> str:
     if not stretches:
         return ""
     kept = [s for s in stretches if s[0] >= SURGE] or [max(stretches, key=lambda s: s[1])]
+    first, last = kept[0][2], kept[-1][3]
+    around = {home for _, _, a, b in kept for home in homes[a:b]}
+    kept = [s for s in stretches if first <= s[2] < last or around.intersection(homes[s[2] : s[3]])]
     return "\n\n".join(line for _, _, a, b in kept for line in lines[a:b])
 
 

@@ -102,6 +102,13 @@ def test_main_text_keeps_the_article_only():
     assert pages.main_text("plain <b>words") == "plain words"
 
 
+def test_main_text_keeps_short_parts_of_the_article():
+    long = ("A long sentence of the article that carries its text. " * 3).strip()
+    for tag in ("article", "div id=content", "main"):
+        html = f"<{tag}><h1>Head</h1><div class=share>Share</div><p>{long}</p><div class=ad>Buy</div><p>End.</p></{tag.split()[0]}>"
+        assert pages.main_text(f"<body>{html}<footer>F</footer>") == f"Head\n\n{long}\n\nEnd."
+
+
 def test_main_text_is_not_lost_by_a_name():
     long = ("A long sentence of the article that carries its text. " * 3).strip()
     for tag in ("article class='post has-sidebar'", "div id=content class='with-sidebar'", "section id='related-work'"):
