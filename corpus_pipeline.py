@@ -32,9 +32,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near-duplicates, that with the least doc_id."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    return docs.join(classes.filter("doc_id = class_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """One document of each class of near-duplicates, that with the least doc_id.
+
+    Of repeated rows of a doc_id one stays. Rows without a doc_id are not compared and all stay.
+    """
+    named = docs.filter(F.col("doc_id").isNotNull())
+    classes = near_duplicates.near_duplicate_classes(named)
+    kept = named.join(classes.filter("doc_id = class_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.select(*docs.columns).unionByName(docs.filter(F.col("doc_id").isNull()))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -306,3 +306,11 @@ def test_pipeline_keeps_clean_documents(spark, small_dir):
     last = corpus_pipeline.run(spark, small_dir)
     assert 0.5 * documents.count() < last.count() <= documents.count()
     assert "token_ids" in last.columns
+
+
+def test_pipeline_keeps_rows_without_an_id_and_one_of_each_repeated(spark):
+    import corpus_pipeline
+
+    rows = [(None, "one two"), (None, "three four"), (1, "five six"), (1, "five six"), (2, "one two"), (3, "one two")]
+    found = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert Counter(r.doc_id for r in found) == {None: 2, 1: 1, 2: 1}
