@@ -104,17 +104,17 @@ def fit_language_model(documents: DataFrame, learn_from: Column | None = None, r
     """Fit on about ``rows_per_language`` labelled texts of each language, picked by a hash of the text.
 
     ``documents`` needs ``text`` and ``lang``; ``learn_from`` narrows the rows
-    that may be learned from. Languages are counted first, so rare ones are
-    taken whole and the sample stays bounded at any corpus size.
+    that may be learned from. Each language's distinct texts are counted first, so
+    rare ones are taken whole, copies count once and the sample stays bounded at any corpus size.
     """
     usable = documents.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.filter(learn_from) if learn_from is not None else usable
-    counts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     if not counts:
         return LanguageModel()
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, rows_per_language / n))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = usable.filter(draw < share[F.col("lang")]).select("lang", "text")
+    sample = usable.filter(draw < share[F.col("lang")]).select("lang", "text").distinct()
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -50,6 +50,13 @@ def test_language_family_then_pair(spark):
     assert all(0 <= r.lang_score <= 1 for r in found)
 
 
+def test_language_of_many_copies_is_learned(spark):
+    rows = [(i, "bad cab dab" if i > 4 else f"bad cab {'d' * i}", "en") for i in range(3000)]
+    rows += [(i, " ".join(made_up_words(i, 9, "lmnqu")), "fr") for i in range(30)]
+    model = language.fit_language_model(spark.createDataFrame(rows, f"{DOCS}, lang string"), rows_per_language=10)
+    assert model.predict("bad cab dab")[0] == "en"
+
+
 def test_toxicity_learns_pairs():
     # "grob" is harmless alone and so is "volk"; only together are they marked.
     rng = random.Random(5)
