@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlewise.llm import bpe, contamination, language, near_duplicates, neighbours, pages, sharding, token_files, toxicity, urls
+from settlewise.llm import bpe, byte_bpe, contamination, language, near_duplicates, neighbours, pages, sharding, token_files, toxicity, urls
 from settlewise.sources.bundles import output_dir
 from settlewise.sources.tables import read_table
 
@@ -92,6 +92,11 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.encode_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"), ids=False)
 
 
+def byte_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same figures for every document with a byte-level vocabulary."""
+    return byte_bpe.encode_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"), ids=False)
+
+
 def token_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files into a new shared folder and describe the records read back."""
     folder = output_dir(spark, "token_files", uuid.uuid4().hex)
