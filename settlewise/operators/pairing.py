@@ -1,4 +1,7 @@
-"""Pair posted transactions with card-system postings one to one, leaving exceptions.
+"""Pair transactions and gateway captures with card-system postings.
+
+Exact pairs come first, then those whose amounts differ a little, then postings
+that settle several captures in one sum.
 
 A plain join on reference and amount would pair two equal transactions with the
 same posting. Here equal rows are numbered in file order on each side and the
@@ -7,11 +10,19 @@ number joins the key, so each row is used once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import bisect
+import heapq
+from collections.abc import Iterable, Iterator, Sequence
+from decimal import Decimal
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from settlewise import MONEY
+from settlewise.operators.quality import dedup_keep_first
+from settlewise.operators.timeline import running_values
+
 PAIRING_KEY = ("reference", "amount")
 
 # Values of the order column per block, and so the most rows of one key that a task numbers.
@@ -58,3 +69,158 @@ def pair_postings(transactions: DataFrame, cms: DataFrame) -> DataFrame:
         .otherwise("Paired")
     )
     return pairs.select("txn_row_id", "cms_row_id", *PAIRING_KEY, status.alias("status"))
+
+
+# ---------------------------------------------------------------- amounts that differ a little
+
+# Largest difference that a fee or rounding explains.
+TOLERANCE = Decimal(1)
+
+
+def closest_pairs(rows: Iterable[tuple[Decimal, bool, int]], tolerance: Decimal) -> Iterator[tuple[int, int]]:
+    """Transaction and posting ids of ``rows`` (amount, whether a transaction, id), paired closest first.
+
+    Ties go to the lowest transaction, then the lowest posting. Rows of one side
+    and amount wait in line; the closest two of different sides always stand next
+    to each other among the lines that are not used up.
+    """
+    lines: dict[tuple[Decimal, bool], list[int]] = {}
+    for amount, is_transaction, row_id in rows:
+        lines.setdefault((amount, is_transaction), []).append(row_id)
+    keys = sorted(lines)
+    waiting = [sorted(lines[k], reverse=True) for k in keys]
+    before, after = list(range(-1, len(keys) - 1)), [*range(1, len(keys)), -1]
+    offers: list[tuple[Decimal, int, int, int, int]] = []
+
+    def offer(left: int, right: int) -> None:
+        if left >= 0 and right >= 0 and keys[left][1] != keys[right][1]:
+            difference = keys[right][0] - keys[left][0]
+            if difference <= tolerance:
+                transactions, postings = (left, right) if keys[left][1] else (right, left)
+                heapq.heappush(offers, (difference, waiting[transactions][-1], waiting[postings][-1], transactions, postings))
+
+    for i in range(1, len(keys)):
+        offer(i - 1, i)
+    while offers:
+        _, txn, cms, transactions, postings = heapq.heappop(offers)
+        if waiting[transactions][-1:] != [txn] or waiting[postings][-1:] != [cms]:
+            continue  # one of the two has gone; their lines have made a new offer
+        yield txn, cms
+        for line in (transactions, postings):
+            waiting[line].pop()
+            if not waiting[line]:
+                left, right = before[line], after[line]
+                if left >= 0:
+                    after[left] = right
+                if right >= 0:
+                    before[right] = left
+                offer(left, right)
+        for line in (transactions, postings):
+            if waiting[line]:
+                offer(before[line], line)
+                offer(line, after[line])
+
+
+def pair_near_amounts(paired: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
+    """Pair the rows that ``pair_postings`` left over when their amounts differ by at most ``tolerance``.
+
+    The distinct amounts of a reference are cut where a step is wider than the
+    tolerance, since no pair reaches over it. Only stretches that hold both
+    transactions and postings are gathered, each by itself, and paired closest
+    first. A reference with very many rows on one side only is never gathered.
+    """
+    row_id = F.coalesce("txn_row_id", "cms_row_id")
+    alone = paired.filter((F.col("txn_row_id").isNull() | F.col("cms_row_id").isNull()) & (F.col("reference") != "")).select(
+        *PAIRING_KEY, F.col("txn_row_id").isNotNull().alias("is_transaction"), row_id.alias("row_id")
+    )
+    amounts = alone.groupBy(*PAIRING_KEY).agg(
+        F.bool_or("is_transaction").alias("transactions"), F.bool_or(~F.col("is_transaction")).alias("postings")
+    )
+    rising = Window.partitionBy("reference").orderBy("amount")
+    wide_step = F.coalesce(F.col("amount") - F.lag("amount").over(rising) > F.lit(tolerance), F.lit(False))
+    stretches = amounts.withColumn("_wide", wide_step.cast("int")).withColumn("stretch", F.sum("_wide").over(rising))
+    whole = Window.partitionBy("reference", "stretch")
+    mixed = stretches.withColumn("_mixed", F.bool_or("transactions").over(whole) & F.bool_or("postings").over(whole)).filter("_mixed")
+
+    def pair(frame: pd.DataFrame) -> pd.DataFrame:
+        found = closest_pairs(zip(frame["amount"], frame["is_transaction"], frame["row_id"]), tolerance)
+        return pd.DataFrame(list(found), columns=["txn_row_id", "cms_row_id"])
+
+    members = alone.join(mixed.select(*PAIRING_KEY, "stretch"), list(PAIRING_KEY))
+    pairs = members.groupBy("reference", "stretch").applyInPandas(pair, "txn_row_id bigint, cms_row_id bigint")
+    sides = {
+        name: alone.filter(F.col("is_transaction") == is_transaction).select(F.col("row_id").alias(key), "reference", F.col("amount").alias(name))
+        for name, key, is_transaction in (("transaction_amount", "txn_row_id", True), ("posting_amount", "cms_row_id", False))
+    }
+    known = pairs.join(sides["transaction_amount"], "txn_row_id").join(sides["posting_amount"].drop("reference"), "cms_row_id")
+    difference = (F.col("posting_amount") - F.col("transaction_amount")).cast(MONEY)
+    return known.select("txn_row_id", "cms_row_id", "reference", *sides, difference.alias("difference"))
+
+
+# ---------------------------------------------------------------- one posting for several captures
+
+def first_runs(starts: Sequence[tuple], ends: Sequence[tuple], targets: set[Decimal]) -> Iterator[tuple]:
+    """For each target, the first run of two or more captures that adds up to it.
+
+    ``starts`` and ``ends`` are captures as (place, total before, total after, row id), in order.
+    """
+    wanted, most = set(targets), max(targets, default=0)
+    totals = [end[2] for end in ends]
+    at = dict(zip(totals, ends))
+    for place, before, after, row_id in starts:
+        low, high = bisect.bisect_right(totals, after), bisect.bisect_right(totals, before + most)
+        # Look up whichever is fewer: the amounts looked for, or the runs that are not too large for any of them.
+        sums = wanted if len(wanted) < high - low else [total - before for total in totals[low:high]]
+        for amount in [a for a in sums if a in wanted]:
+            end = at.get(before + amount)
+            if end and end[0] > place:
+                wanted.remove(amount)
+                yield amount, place, row_id, end[3], end[0] - place + 1
+
+
+def combined_postings(checkout: DataFrame, cms: DataFrame) -> DataFrame:
+    """Card-system postings that settle several gateway captures of a reference in one sum, and the captures they cover.
+
+    Takes the clean feeds. A run of captures adds up to a posting when two running
+    totals of the reference differ by its amount. Totals are cut into stretches as
+    wide as the reference's largest posting, so a run reaches at most into the next
+    one and a reference with very many captures spreads over its stretches.
+    """
+    money = F.col("settlement_amount")
+    captures = checkout.filter((money > 0) & (F.col("reference") != "")).select("row_id", "reference", "action_id", "action_date_utc", money)
+    named = F.col("action_id").isNotNull()
+    captures = dedup_keep_first(captures.filter(named), ["action_id"]).unionByName(captures.filter(~named))
+    postings = cms.filter((F.col("settl_amount") > 0) & (F.col("target_number") != "")).select(
+        F.col("row_id").alias("cms_row_id"), F.col("target_number").alias("reference"), "settl_amount"
+    )
+    single = captures.select("reference", money.alias("settl_amount")).distinct()
+    open_postings = postings.join(single, ["reference", "settl_amount"], "left_anti")
+    targets = open_postings.select("reference", "settl_amount").distinct()
+    widest = targets.groupBy("reference").agg(F.max("settl_amount").alias("width"))
+    order = [F.col("action_date_utc").asc_nulls_last(), F.col("row_id")]
+    placed = running_values(
+        captures.join(widest, "reference"), "reference", F.to_date("action_date_utc"), order, {"total": money, "place": F.lit(1)}
+    ).withColumn("before", F.col("total") - money)
+    stretch = {c: F.expr(f"{c} div width") for c in ("before", "total")}
+    cut = placed.select(
+        "reference", "place", "before", "total", "row_id", stretch["before"].alias("own"),
+        F.explode(F.array_distinct(F.array(stretch["before"], stretch["total"], stretch["total"] - 1))).alias("stretch"),
+    )
+    places = cut.filter("own = stretch").select(F.col("reference").alias("of"), F.col("stretch").alias("part")).distinct()
+    wanted = places.join(targets, F.col("of") == F.col("reference")).select("of", "part", "settl_amount")
+
+    def find(captured: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
+        captured = captured.sort_values("place")
+        columns = ["place", "before", "total", "row_id"]
+        starts = list(captured[captured["own"] == captured["stretch"]][columns].itertuples(index=False, name=None))
+        found = first_runs(starts, list(captured[columns].itertuples(index=False, name=None)), set(sums["settl_amount"]))
+        runs = pd.DataFrame(list(found), columns=["settl_amount", "place", "first_row_id", "last_row_id", "captures"])
+        runs.insert(0, "reference", captured["reference"].iloc[0] if len(captured) else None)
+        return runs
+
+    schema = "reference string, settl_amount decimal(20,4), place bigint, first_row_id bigint, last_row_id bigint, captures bigint"
+    runs = cut.groupBy("reference", "stretch").cogroup(wanted.groupBy("of", "part")).applyInPandas(find, schema)
+    first = runs.groupBy("reference", "settl_amount").agg(F.min(F.struct("place", "first_row_id", "last_row_id", "captures")).alias("run"))
+    return open_postings.join(first, ["reference", "settl_amount"]).select(
+        "cms_row_id", "reference", "settl_amount", "run.first_row_id", "run.last_row_id", "run.captures"
+    )

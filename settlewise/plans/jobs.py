@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlewise.operators import chain as chain_ops
-from settlewise.operators import cases, feeds, presence, reports
+from settlewise.operators import cases, controls, feeds, presence, reports
 from settlewise.sources import bundles
 from settlewise.sources.tables import prepare_feed, require_columns
 
@@ -194,8 +194,7 @@ def run_chain_job(ledger_dir: str, transactions_dir: str, cms_dir: str, checkout
     transactions = bundles.read_table(spark, transactions_dir, CLEAN_DATA)
     cms = bundles.read_table(spark, cms_dir, CLEAN_DATA)
     checkout = bundles.read_table(spark, checkout_dir, CLEAN_DATA)
-    keys = chain_ops.reconcile_chain(ledger, transactions, cms, checkout)
-    wide = chain_ops.chain_details(keys, ledger, transactions, cms, checkout)
+    wide = chain_ops.chain_details(ledger, transactions, cms, checkout)
     n_full = bundles.write_table(wide, bundle_dir, "full_left_join", _asc(*chain_ops.ROW_IDS))
     full = bundles.read_table(spark, bundle_dir, "full_left_join")
     status = F.col("overall_status")
@@ -222,6 +221,21 @@ def run_case_job(ledger: DataFrame, checkout: DataFrame, transactions: DataFrame
     return bundles.read_table(spark, bundle_dir, "cases")
 
 
+# ---------------------------------------------------------------- unusual captures
+
+def run_capture_limits(checkout: DataFrame, bundle_dir: str) -> DataFrame:
+    """Write each day's ``limits`` and the ``unusual_captures`` above them; returns the limits with the number of these.
+
+    Quantile sketches keep a random choice of values, so limits are written once and read from then on.
+    """
+    spark = checkout.sparkSession
+    captured = controls.captures(checkout)
+    bundles.write_table(controls.capture_limits(captured), bundle_dir, "limits")
+    limits = bundles.read_table(spark, bundle_dir, "limits")
+    bundles.write_table(controls.above_limit(captured, limits), bundle_dir, "unusual_captures")
+    return controls.count_above_limit(limits, bundles.read_table(spark, bundle_dir, "unusual_captures"))
+
+
 # ---------------------------------------------------------------- landing export files
 
 def land_workbooks(export_files: DataFrame, landing_dir: str, feeds_to_land) -> DataFrame:

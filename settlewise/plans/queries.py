@@ -10,7 +10,8 @@ shared folder (see ``settlewise.sources.bundles.shared_dir``).
 from __future__ import annotations
 
 import datetime
-import uuid
+import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +26,19 @@ from settlewise.functions.times import (
     timestamp_text,
 )
 from settlewise.operators import chain as chain_ops
-from settlewise.operators import feeds, pairing, presence, reports
+from settlewise.operators import controls, feeds, mistyped, pairing, presence, reports, timeline
 from settlewise.operators.quality import drop_blank_rows as drop_blank_rows_op
 from settlewise.operators.quality import drop_total_rows as drop_total_rows_op
 from settlewise.plans import jobs
 from settlewise.sources import bundles
-from settlewise.sources.tables import LEDGER_COLUMNS, read_feed
+from settlewise.sources.tables import LEDGER_COLUMNS, read_feed, read_table, table_path
 
-# Last day of the reporting period.
+# First and last day of the reporting period.
+PERIOD_START = datetime.date(2024, 7, 1)
 REPORT_DATE = datetime.date(2024, 9, 30)
 PREVIOUS_REPORT_DATE = datetime.date(2024, 8, 31)
 
-LEDGER, GATEWAY, TRANSACTIONS, CMS = "gl_lines", "gateway_actions", "txn_log", "cms_postings"
+LEDGER, GATEWAY, TRANSACTIONS, CMS = FEEDS = ("gl_lines", "gateway_actions", "txn_log", "cms_postings")
 
 
 def _ledger(spark, data_dir):
@@ -60,7 +62,7 @@ def _cms(spark, data_dir):
 
 
 def _raw_feeds(spark, data_dir):
-    return [read_feed(spark, data_dir, n) for n in (LEDGER, GATEWAY, TRANSACTIONS, CMS)]
+    return [read_feed(spark, data_dir, n) for n in FEEDS]
 
 
 def _union(spark, data_dir, with_details: bool = True) -> DataFrame:
@@ -296,9 +298,9 @@ def reconcile_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the written ``match_status_all`` table: one labelled row per
     payment reference with flags, amounts per feed and feed count.
     """
-    bundle = _bundle(spark, "presence")
-    jobs.run_presence_job(*_raw_feeds(spark, data_dir), bundle)
-    return bundles.read_table(spark, bundle, "match_status_all").select(*presence.LABELLED_COLUMNS)
+    write_reportbundles.new_run(spark, data_dir)
+    run = bundles.current_run(spark, "presence", _source(spark, data_dir, *FEEDS))
+    return bundles.read_table(spark, run, "match_status_all").select(*presence.LABELLED_COLUMNS)
 
 
 def _labelled(spark, data_dir) -> DataFrame:
@@ -388,7 +390,7 @@ def match_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of all feeds grouped into cases by shared identifiers; their members are written too."""
     clean = (_ledger(spark, data_dir), _checkout_typed(spark, data_dir), _transactions(spark, data_dir), _cms(spark, data_dir))
-    return jobs.run_case_job(*clean, _bundle(spark, "cases"))
+    return jobs.run_case_job(*clean, bundles.new_run(spark, "cases"))
 
 
 def pair_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,6 +398,50 @@ def pair_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairing.pair_postings(_transactions(spark, data_dir), _cms(spark, data_dir))
 
 
+def pair_near_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that exact pairing left over, paired when their amounts differ only by a small fee or rounding."""
+    return pairing.pair_near_amounts(pair_postings(spark, data_dir))
+
+
+def combined_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card-system postings that settle several gateway captures of a reference in one sum."""
+    return pairing.combined_postings(_checkout_typed(spark, data_dir), _cms(spark, data_dir))
+
+
+def state_at_posting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gateway's last action and settled amount of a reference at the moment of each card-system posting."""
+    return timeline.state_at_posting(_checkout_typed(spark, data_dir), _cms(spark, data_dir))
+
+
+def in_transit_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money settled but not yet posted, and posted ahead of settlement, at each day's end of the period."""
+    return timeline.in_transit_daily(_checkout_typed(spark, data_dir), _cms(spark, data_dir), PERIOD_START, REPORT_DATE)
+
+
+def mistyped_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References one character apart, held by different feeds with an equal amount."""
+    return mistyped.mistyped_references(_labelled(spark, data_dir))
+
+
+def control_totals_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals by feed, date and match bucket, with every subtotal."""
+    return controls.control_totals_levels(_union(spark, data_dir, with_details=False))
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and day, how late rows arrived after their transaction date."""
+    parts = [_checkout_typed(spark, data_dir).select(F.lit("Checkout").alias("report_group"), F.col("action_date").alias("transaction_date"), "received_at")]
+    for group, clean, arrivals in (("GL", _ledger, "gl_arrivals"), ("Transactions", _transactions, "txn_arrivals"), ("CMS", _cms, "cms_arrivals")):
+        rows = clean(spark, data_dir).select(F.lit(group).alias("report_group"), "row_id", "transaction_date")
+        parts.append(rows.join(read_table(spark, data_dir, arrivals).select("row_id", "received_at"), "row_id", "left").drop("row_id"))
+    return controls.feed_lateness(functools.reduce(DataFrame.unionByName, parts))
+
+
+def unusual_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captures above a limit learned from the four weeks before, counted per method, currency and day; they are written too."""
+    return jobs.run_capture_limits(_checkout_typed(spark, data_dir), bundles.new_run(spark, "unusual_captures"))
+
+
 def chain_gl_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     hop = chain_ops.chain_gl_transactions(_ledger(spark, data_dir), _transactions(spark, data_dir))
     return hop.select("gl_row_id", "prefix", "txn_row_id", "contract_number")
@@ -428,67 +474,84 @@ def join_suffixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain with every clean-feed column, colliding names suffixed by feed."""
     ledger, transactions, cms, _ = _chain_inputs(spark, data_dir)
     checkout = _checkout(spark, data_dir)
-    keys = chain_ops.reconcile_chain(ledger, transactions, cms, checkout)
-    return chain_ops.chain_details(keys, ledger, transactions, cms, checkout)
+    return chain_ops.chain_details(ledger, transactions, cms, checkout)
 
 
 # ---------------------------------------------------------------- jobs writing bundles
 
-def _bundle(spark, name: str) -> str:
-    """A new folder for one run of a job, so results of earlier runs stay readable."""
-    started = datetime.datetime.now(datetime.UTC).strftime("%Y%m%dT%H%M%S")
-    return bundles.output_dir(spark, "bundles", name, f"{started}-{uuid.uuid4().hex[:8]}")
+def _source(spark, data_dir: str, *tables: str) -> str:
+    """Version of the tables that a bundle is made from."""
+    return bundles.input_version(spark, *[table_path(data_dir, t) for t in tables])
+
+
+def _publish_run(spark, data_dir: str, name: str, tables: tuple[str, ...], job: Callable[[str], DataFrame]) -> DataFrame:
+    """Run ``job`` into a new folder and make it the current run of the bundle ``name``; returns what the job does."""
+    source, run = _source(spark, data_dir, *tables), bundles.new_run(spark, name)
+    written = job(run)
+    bundles.publish(spark, name, run, source)
+    return written
 
 
 def ledger_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger job: clean the ledger and write its three-table bundle."""
-    return jobs.run_ledger_job(read_feed(spark, data_dir, LEDGER), _bundle(spark, "ledger"))
+    return _publish_run(spark, data_dir, "ledger", (LEDGER,), lambda run: jobs.run_ledger_job(read_feed(spark, data_dir, LEDGER), run))
 
 
 def checkout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gateway job: clean the actions and write its eight-table bundle."""
-    return jobs.run_checkout_job(read_feed(spark, data_dir, GATEWAY), _bundle(spark, "checkout"))
+    return _publish_run(spark, data_dir, "checkout", (GATEWAY,), lambda run: jobs.run_checkout_job(read_feed(spark, data_dir, GATEWAY), run))
 
 
 def transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction job: clean the log and write its ten-table bundle."""
-    return jobs.run_transaction_job(read_feed(spark, data_dir, TRANSACTIONS), _bundle(spark, "transactions"))
+    return _publish_run(
+        spark, data_dir, "transactions", (TRANSACTIONS,), lambda run: jobs.run_transaction_job(read_feed(spark, data_dir, TRANSACTIONS), run)
+    )
 
 
 def cms_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CMS job: clean the settlements and write its five-table bundle."""
-    return jobs.run_cms_job(read_feed(spark, data_dir, CMS), _bundle(spark, "cms"))
+    return _publish_run(spark, data_dir, "cms", (CMS,), lambda run: jobs.run_cms_job(read_feed(spark, data_dir, CMS), run))
 
 
 def write_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The presence job: match the four feeds and write its nine-table bundle."""
-    return jobs.run_presence_job(*_raw_feeds(spark, data_dir), _bundle(spark, "presence"))
+    return _publish_run(spark, data_dir, "presence", FEEDS, lambda run: jobs.run_presence_job(*_raw_feeds(spark, data_dir), run))
+
+
+# Each feed job's bundle, and the cleaner whose rows are its ``clean_data``.
+FEED_BUNDLES = {"ledger": (LEDGER, _ledger), "transactions": (TRANSACTIONS, _transactions), "cms": (CMS, _cms), "checkout": (GATEWAY, _checkout)}
+
+
+def _stage_feed(spark, data_dir: str, feed: str) -> str:
+    """Write the clean rows of a feed as the stage table ``clean_data``, as its feed job does first; returns the run's folder."""
+    table, clean = FEED_BUNDLES[feed]
+    name = f"{feed}_stage"
+    _publish_run(spark, data_dir, name, (table,), lambda run: jobs.stage_clean_data(clean(spark, data_dir), run, ordered=False))
+    return bundles.current_run(spark, name, _source(spark, data_dir, table))
+
+
+def _staged_feed(spark, data_dir: str, feed: str) -> str:
+    """Folder of the current ``clean_data`` of a feed job over these tables; the stage is written if no job has run yet."""
+    source = _source(spark, data_dir, FEED_BUNDLES[feed][0])
+    found = (bundles.current_run(spark, name, source) for name in (feed, f"{feed}_stage"))
+    return next((run for run in found if run), None) or _stage_feed(spark, data_dir, feed)
 
 
 def scan_stage_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean gateway rows as the stage table ``clean_data`` and reload them."""
-    return jobs.stage_clean_data(_checkout(spark, data_dir), _bundle(spark, "checkout_stage"))
+    """Write the clean gateway rows as the stage table ``clean_data`` and reload them by name."""
+    return bundles.read_table(spark, _stage_feed(spark, data_dir, "checkout"), jobs.CLEAN_DATA)
 
 
 def reconcile_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chain job: stage the four clean feeds, chain them, write the chain bundle.
+    """The chain job: chain the feed jobs' clean rows and write the chain bundle.
 
     Returns the written chain rows: row ids, hop flags and status first, then
     every clean-feed column under its suffixed name.
     """
-    dirs = {}
-    for name, clean in (
-        ("ledger", _ledger(spark, data_dir)),
-        ("transactions", _transactions(spark, data_dir)),
-        ("cms", _cms(spark, data_dir)),
-        ("checkout", _checkout(spark, data_dir)),
-    ):
-        dirs[name] = _bundle(spark, f"chain_stage_{name}")
-        jobs.stage_clean_data(clean, dirs[name], ordered=False)
-    out = _bundle(spark, "chain")
-    jobs.run_chain_job(dirs["ledger"], dirs["transactions"], dirs["cms"], dirs["checkout"], out, spark)
-    return bundles.read_table(spark, out, "full_left_join")
-
+    staged = [_staged_feed(spark, data_dir, feed) for feed in FEED_BUNDLES]
+    _publish_run(spark, data_dir, "chain", FEEDS, lambda run: jobs.run_chain_job(*staged, run, spark))
+    return bundles.read_table(spark, bundles.current_run(spark, "chain", _source(spark, data_dir, *FEEDS)), "full_left_join")
 
 
 # ---------------------------------------------------------------- export files
@@ -497,32 +560,30 @@ EXPORT_FILES = "export_files"
 
 
 def _exports(spark, data_dir):
-    from settlewise.sources.tables import read_table
-
     return read_table(spark, data_dir, EXPORT_FILES)
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land gateway and transaction workbooks, one table per feed; return the landed rows."""
-    landed = jobs.land_workbooks(_exports(spark, data_dir), _bundle(spark, "landed_workbooks"), ("gateway", "transactions"))
+    landed = jobs.land_workbooks(_exports(spark, data_dir), bundles.new_run(spark, "landed_workbooks"), ("gateway", "transactions"))
     return landed.select("file_name", "feed", "sheet_row", "cells")
 
 
 def scan_header_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land ledger workbooks (headers on sheet row 24); return the landed rows."""
-    landed = jobs.land_workbooks(_exports(spark, data_dir), _bundle(spark, "landed_ledger"), ("ledger",))
+    landed = jobs.land_workbooks(_exports(spark, data_dir), bundles.new_run(spark, "landed_ledger"), ("ledger",))
     return landed.select("file_name", "sheet_row", "cells")
 
 
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the tab-separated settlement exports; return the landed rows."""
-    return jobs.land_delimited(_exports(spark, data_dir), _bundle(spark, "landed_cms"))
+    return jobs.land_delimited(_exports(spark, data_dir), bundles.new_run(spark, "landed_cms"))
 
 
 def reconcile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The presence match straight from the export files: land them, fill the feed tables, match."""
-    tables = jobs.land_feed_tables(_exports(spark, data_dir), _bundle(spark, "landed_feeds"))
-    bundle = _bundle(spark, "presence")
+    tables = jobs.land_feed_tables(_exports(spark, data_dir), bundles.new_run(spark, "landed_feeds"))
+    bundle = bundles.new_run(spark, "presence")
     jobs.run_presence_job(*[tables[n] for n in (LEDGER, GATEWAY, TRANSACTIONS, CMS)], bundle)
     return bundles.read_table(spark, bundle, "match_status_all").select(*presence.LABELLED_COLUMNS)
 
@@ -556,7 +617,6 @@ def _stream_dirs(spark, name: str, data_dir: str) -> tuple[str, str]:
 
 def _arriving_table(spark, data_dir: str, name: str):
     """A landed table read as a stream of arriving files."""
-    from settlewise.sources.tables import table_path
     from settlewise.streaming.jobs import arriving
 
     path = table_path(data_dir, name)

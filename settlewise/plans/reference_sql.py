@@ -495,6 +495,89 @@ MATCH_ROLLFORWARD_SQL = _with("""
     FROM (SELECT DISTINCT list_sort(list(DISTINCT report_group)) AS held, ['GL', 'Checkout', 'Transactions', 'CMS'] AS feeds
           FROM union_feeds WHERE transaction_date IS NULL OR transaction_date <= DATE '2024-09-30' GROUP BY match_key)) USING (held)""")
 
+STATE_AT_POSTING_SQL = _with("""
+  SELECT c.row_id, c.target_number, c.settl_amount, c.trans_date,
+         arg_max(g.row_id, {'at': g.action_date_utc, 'id': g.row_id}) AS last_action_row_id,
+         arg_max(g.action_type, {'at': g.action_date_utc, 'id': g.row_id}) AS last_action_type,
+         arg_max(g.response_description, {'at': g.action_date_utc, 'id': g.row_id}) AS last_response,
+         max(g.action_date_utc) AS last_action_utc,
+         CAST(coalesce(sum(g.settlement_amount), 0) AS DECIMAL(20,4)) AS settled_amount
+  FROM clean_cms c
+  LEFT JOIN gw_flags g ON g.reference = c.target_number AND g.reference <> '' AND g.action_date_utc <= c.trans_date
+  GROUP BY c.row_id, c.target_number, c.settl_amount, c.trans_date""")
+
+IN_TRANSIT_DAILY_SQL = _with("""
+  SELECT day, count(*) FILTER (WHERE balance > 0) AS open_references,
+         CAST(coalesce(sum(balance) FILTER (WHERE balance > 0), 0) AS DECIMAL(20,4)) AS in_transit_amount,
+         count(*) FILTER (WHERE balance < 0) AS ahead_references,
+         CAST(coalesce(-sum(balance) FILTER (WHERE balance < 0), 0) AS DECIMAL(20,4)) AS ahead_amount
+  FROM (SELECT CAST(unnest(generate_series(DATE '2024-07-01', DATE '2024-09-30', INTERVAL 1 DAY)) AS DATE) AS day)
+  LEFT JOIN (
+    SELECT d.day AS ended, reference, sum(amount) AS balance
+    FROM (SELECT CAST(unnest(generate_series(DATE '2024-07-01', DATE '2024-09-30', INTERVAL 1 DAY)) AS DATE) AS day) d
+    JOIN (SELECT reference, action_date AS moved, settlement_amount AS amount FROM gw_flags
+          UNION ALL SELECT target_number, transaction_date, -settl_amount FROM clean_cms) m
+      ON reference <> '' AND coalesce(moved, DATE '1900-01-01') <= d.day
+    GROUP BY d.day, reference) ON ended = day
+  GROUP BY day""")
+
+COMBINED_POSTINGS_SQL = _with("""
+  , captures AS (
+    SELECT *, row_number() OVER w AS place, sum(settlement_amount) OVER w AS total
+    FROM (SELECT * FROM gw_flags WHERE settlement_amount > 0 AND reference <> ''
+          QUALIFY action_id IS NULL OR row_number() OVER (PARTITION BY action_id ORDER BY row_id) = 1)
+    WINDOW w AS (PARTITION BY reference ORDER BY action_date_utc NULLS LAST, row_id ROWS UNBOUNDED PRECEDING))
+  SELECT c.row_id AS cms_row_id, c.target_number AS reference, c.settl_amount,
+         arg_min(a.row_id, a.place) AS first_row_id, arg_min(b.row_id, a.place) AS last_row_id,
+         CAST(arg_min(b.place - a.place + 1, a.place) AS BIGINT) AS captures
+  FROM clean_cms c
+  JOIN captures a ON a.reference = c.target_number
+  JOIN captures b ON b.reference = a.reference AND b.place > a.place AND b.total - a.total + a.settlement_amount = c.settl_amount
+  WHERE c.settl_amount > 0
+    AND NOT EXISTS (SELECT 1 FROM captures s WHERE s.reference = c.target_number AND s.settlement_amount = c.settl_amount)
+  GROUP BY c.row_id, c.target_number, c.settl_amount""")
+
+MISTYPED_REFERENCES_SQL = _with("""
+  , amounts AS (
+    SELECT DISTINCT match_key, abs(unnest([gl_amount, checkout_amount, transactions_amount, cms_amount])) AS amount FROM matrix WHERE match_key <> '')
+  SELECT a.match_key AS reference, b.match_key AS other_reference, max(x.amount) AS amount,
+         a.match_status, b.match_status AS other_match_status
+  FROM amounts x JOIN amounts y ON x.amount = y.amount AND x.amount > 0 AND x.match_key < y.match_key
+  JOIN labelled a ON a.match_key = x.match_key JOIN labelled b ON b.match_key = y.match_key
+  WHERE a.gl * b.gl + a.checkout * b.checkout + a.transactions * b.transactions + a.cms * b.cms = 0
+    AND damerau_levenshtein(a.match_key, b.match_key) = 1
+  GROUP BY ALL""")
+
+CONTROL_TOTALS_LEVELS_SQL = _with("""
+  SELECT concat_ws(',', CASE WHEN grouping(report_group) = 0 THEN 'report_group' END,
+                   CASE WHEN grouping(transaction_date) = 0 THEN 'transaction_date' END,
+                   CASE WHEN grouping(bucket) = 0 THEN 'bucket' END) AS level,
+         report_group, transaction_date, bucket, count(*) AS rows,
+         CAST(coalesce(sum(amount), 0) AS DECIMAL(20,4)) AS total_amount, count(DISTINCT match_key) AS match_keys
+  FROM (SELECT u.*, CASE WHEN available_count = 4 THEN 'Matched_All' WHEN available_count = 1 THEN 'Completely_Not_Matched'
+                         ELSE 'Partial_Matches' END AS bucket
+        FROM union_feeds u JOIN labelled USING (match_key))
+  GROUP BY CUBE (report_group, transaction_date, bucket)""")
+
+FEED_LATENESS_SQL = _with("""
+  , arrivals AS (
+    SELECT 'GL' AS report_group, row_id AS source_row_id, received_at FROM gl_arrivals
+    UNION ALL SELECT 'Checkout', row_id, received_at FROM gateway_actions
+    UNION ALL SELECT 'Transactions', row_id, received_at FROM txn_arrivals
+    UNION ALL SELECT 'CMS', row_id, received_at FROM cms_arrivals),
+  delays AS (
+    SELECT report_group, transaction_date,
+           epoch_us(received_at) - epoch_us(CAST(transaction_date + 1 AS TIMESTAMP)) AS us,
+           greatest(0, us // 1000000) AS delay
+    FROM union_feeds LEFT JOIN arrivals USING (report_group, source_row_id) WHERE transaction_date IS NOT NULL)
+  SELECT report_group, transaction_date, count(*) AS rows, count(*) FILTER (WHERE us IS NULL) AS unknown_rows,
+         count(*) FILTER (WHERE us > 0) AS late_rows,
+         quantile_disc(CASE WHEN us IS NOT NULL THEN delay END, 0.5) AS delay_50,
+         quantile_disc(CASE WHEN us IS NOT NULL THEN delay END, 0.95) AS delay_95,
+         quantile_disc(CASE WHEN us IS NOT NULL THEN delay END, 0.99) AS delay_99,
+         max(CASE WHEN us IS NOT NULL THEN delay END) AS delay_max
+  FROM delays GROUP BY report_group, transaction_date""")
+
 # Same rows as the per-feed totals with the grand total; the order is checked by tests.
 ORDERED_REPORT_SQL = SOURCE_GRAND_TOTAL_SQL
 

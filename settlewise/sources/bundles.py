@@ -1,19 +1,28 @@
 """Report bundles: named result tables written as one Parquet dataset each.
 
-A bundle is a folder with one dataset per table. Writing a bundle overwrites
-each of its tables, so a rerun (also after a stop part-way) replaces the
-earlier output and no table ever holds rows of two runs. Stage tables such as
-``clean_data`` are reloaded by name with their types intact, which also cuts
-the lineage between a feed job and the jobs that read its output.
+A bundle is a folder with one dataset per table. Every run of a job writes into
+a folder of its own. Once all its tables are complete the run is published: one
+row in the register of its bundle's name says where it lies and which input it
+was made from. Readers ask for the current run, the one published last, so a
+rerun replaces what they get, a run that stopped part-way is never read, and
+whoever still reads an earlier run is not disturbed. Runs stay until their
+folders are removed, which is left to the owner of the shared folder.
+
+Stage tables such as ``clean_data`` are reloaded by name with their types
+intact, which also cuts the lineage between a feed job and the jobs that read
+its output.
 """
 
 from __future__ import annotations
 
+import datetime
+import hashlib
 import os
 import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -46,6 +55,45 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), OUTPUT_FOLDER, *parts)
 
 
+def new_run(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of the bundle called ``name``."""
+    started = datetime.datetime.now(datetime.UTC).strftime("%Y%m%dT%H%M%S")
+    return output_dir(spark, "bundles", name, f"{started}-{uuid.uuid4().hex[:8]}")
+
+
+REGISTER_SCHEMA = "run string, input string, published_at bigint"
+
+
+def _register(spark: SparkSession, name: str) -> str:
+    return output_dir(spark, "bundles", name, "register")
+
+
+def publish(spark: SparkSession, name: str, run: str, source: str) -> None:
+    """Make the complete ``run`` the current one of ``name``; ``source`` says what input it was made from."""
+    now = int(datetime.datetime.now(datetime.UTC).timestamp() * 1_000_000)
+    row = spark.createDataFrame([(run, source, now)], REGISTER_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(_register(spark, name))
+
+
+def current_run(spark: SparkSession, name: str, source: str | None = None) -> str | None:
+    """Folder of the run of ``name`` published last, from ``source`` if given; None if there is none."""
+    try:
+        runs = spark.read.schema(REGISTER_SCHEMA).parquet(_register(spark, name))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    if source is not None:
+        runs = runs.filter(F.col("input") == source)
+    return runs.agg(F.max_by("run", F.struct("published_at", "run"))).first()[0]
+
+
+def input_version(spark: SparkSession, *paths: str) -> str:
+    """A digest of the files at ``paths``: their names, sizes and times of change, not their contents."""
+    files = spark.read.format("binaryFile").load(list(paths)).select("path", "length", F.unix_micros("modificationTime"))
+    return hashlib.sha256(repr(sorted(map(tuple, files.collect()))).encode("utf-8")).hexdigest()
+
+
 def table_dir(bundle_dir: str, table: str) -> str:
     return os.path.join(bundle_dir, table)
 

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-FEED_TABLES = ("gl_lines", "gateway_actions", "txn_log", "cms_postings")
+FEED_TABLES = ("gl_lines", "gateway_actions", "txn_log", "cms_postings", "gl_arrivals", "txn_arrivals", "cms_arrivals")
 
 
 def duckdb_rows(data_dir: str, sql: str):
