@@ -11,6 +11,7 @@ number joins the key, so each row is used once.
 from __future__ import annotations
 
 import bisect
+import datetime
 import heapq
 from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
@@ -224,3 +225,37 @@ def combined_postings(checkout: DataFrame, cms: DataFrame) -> DataFrame:
     return open_postings.join(first, ["reference", "settl_amount"]).select(
         "cms_row_id", "reference", "settl_amount", "run.first_row_id", "run.last_row_id", "run.captures"
     )
+
+
+# ---------------------------------------------------------------- worklist
+
+# Explanations in the order in which they are tried.
+SMALL_DIFFERENCE, SEVERAL_CAPTURES, MISTYPED, UNEXPLAINED = "Small Difference", "Several Captures", "Mistyped Reference", "Unexplained"
+
+
+def worklist(
+    left_over: DataFrame, transactions: DataFrame, cms: DataFrame, near: DataFrame, combined: DataFrame, slips: DataFrame, report_date: datetime.date
+) -> DataFrame:
+    """Every row left without a partner, with its date, its age at ``report_date`` and the first explanation that applies.
+
+    ``near``, ``combined`` and ``slips`` are the results of ``pair_near_amounts``,
+    ``combined_postings`` and ``mistyped_references``.
+    """
+    sides = []
+    for row_id, rows in (("txn_row_id", transactions), ("cms_row_id", cms)):
+        reasons = near.select(row_id, F.lit(1).alias("reason"))
+        if row_id in combined.columns:
+            reasons = reasons.unionByName(combined.select(row_id, F.lit(2).alias("reason")))
+        reasons = reasons.groupBy(row_id).agg(F.min("reason").alias("reason"))
+        dated = rows.select(F.col("row_id").alias(row_id), "transaction_date")
+        side = left_over.filter(F.col(row_id).isNotNull())
+        sides.append(side.join(dated, row_id).join(reasons, row_id, "left"))
+    slipped = slips.select(F.explode(F.array("reference", "other_reference")).alias("reference")).distinct().withColumn("slipped", F.lit(True))
+    rows = sides[0].unionByName(sides[1]).join(slipped, "reference", "left")
+    explanation = (
+        F.when(F.col("reason") == 1, SMALL_DIFFERENCE).when(F.col("reason") == 2, SEVERAL_CAPTURES)
+        .when(F.col("slipped"), MISTYPED).otherwise(UNEXPLAINED)
+    )
+    return rows.select(
+        *left_over.columns, "transaction_date", F.datediff(F.lit(report_date), "transaction_date").alias("age_days"), explanation.alias("explanation")
+    )

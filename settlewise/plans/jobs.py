@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlewise.operators import chain as chain_ops
-from settlewise.operators import cases, controls, feeds, presence, reports
+from settlewise.operators import cases, changes, controls, feeds, mistyped, pairing, presence, reports
 from settlewise.sources import bundles
 from settlewise.sources.tables import prepare_feed, require_columns
 
@@ -221,6 +221,36 @@ def run_case_job(ledger: DataFrame, checkout: DataFrame, transactions: DataFrame
     return bundles.read_table(spark, bundle_dir, "cases")
 
 
+# ---------------------------------------------------------------- changes between runs
+
+def run_change_job(before: DataFrame, after: DataFrame, bundle_dir: str) -> DataFrame:
+    """Write two labelled matches as ``before`` and ``after`` and return the references that differ.
+
+    Both are written by parts of their keys; only parts whose digests differ are read again.
+    """
+    spark, columns = after.sparkSession, presence.LABELLED_COLUMNS
+    runs = []
+    for name, labelled in (("before", before), ("after", after)):
+        bundles.write_table(changes.in_parts(labelled, "match_key"), bundle_dir, name, partition_by=(changes.PART,))
+        runs.append(bundles.read_table(spark, bundle_dir, name, labelled.withColumn(changes.PART, F.lit(0)).schema))
+    parts = changes.differing_parts(*[changes.part_digests(run, columns) for run in runs])
+    differing = [run.filter(F.col(changes.PART).isin(parts)) for run in runs]
+    return changes.changed_rows(*differing, "match_key", columns[1:], "match_status")
+
+
+# ---------------------------------------------------------------- exceptions
+
+def run_worklist_job(transactions: DataFrame, cms: DataFrame, checkout: DataFrame, labelled: DataFrame, report_date, bundle_dir: str) -> DataFrame:
+    """Write the rows that exact pairing leaves over and return them with their age and likely explanation."""
+    spark = cms.sparkSession
+    alone = pairing.pair_postings(transactions, cms).filter(F.col("status") != "Paired")
+    bundles.write_table(alone, bundle_dir, "left_over")
+    left_over = bundles.read_table(spark, bundle_dir, "left_over")
+    near = pairing.pair_near_amounts(left_over).select("txn_row_id", "cms_row_id")
+    combined = pairing.combined_postings(checkout, cms)
+    return pairing.worklist(left_over, transactions, cms, near, combined, mistyped.mistyped_references(labelled), report_date)
+
+
 # ---------------------------------------------------------------- unusual captures
 
 def run_capture_limits(checkout: DataFrame, bundle_dir: str) -> DataFrame:

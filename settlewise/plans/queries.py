@@ -423,6 +423,32 @@ def mistyped_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return mistyped.mistyped_references(_labelled(spark, data_dir))
 
 
+def exception_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions and postings left without a partner, with their age and likely explanation."""
+    feeds_used = (_transactions(spark, data_dir), _cms(spark, data_dir), _checkout_typed(spark, data_dir))
+    return jobs.run_worklist_job(*feeds_used, _labelled(spark, data_dir), REPORT_DATE, bundles.new_run(spark, "worklist"))
+
+
+ARRIVALS = {LEDGER: "gl_arrivals", TRANSACTIONS: "txn_arrivals", CMS: "cms_arrivals"}
+# End of the reporting period, in UTC.
+CLOSING = datetime.datetime(2024, 10, 1, tzinfo=datetime.UTC)
+
+
+def _arrived(spark, data_dir: str, table: str) -> DataFrame:
+    """Rows of a raw feed that had arrived at the closing."""
+    raw = read_feed(spark, data_dir, table)
+    by_closing = F.col("received_at") <= F.lit(CLOSING)
+    if table not in ARRIVALS:
+        return raw.filter(by_closing)
+    return raw.join(read_table(spark, data_dir, ARRIVALS[table]).filter(by_closing).select("row_id"), "row_id", "left_semi")
+
+
+def run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References that late arrivals added to, removed from or changed in the match since the closing."""
+    closing = presence.union_raw_feeds(*[_arrived(spark, data_dir, t) for t in FEEDS], with_details=False)
+    return jobs.run_change_job(presence.reconcile_presence(closing), _labelled(spark, data_dir), bundles.new_run(spark, "changes"))
+
+
 def control_totals_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals by feed, date and match bucket, with every subtotal."""
     return controls.control_totals_levels(_union(spark, data_dir, with_details=False))
@@ -635,6 +661,18 @@ def stream_checkout_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_upserted(spark, table)
 
 
+def stream_unposted_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captures that still have no card-system posting a week later, while both feeds arrive."""
+    from settlewise.streaming import alerts
+    from settlewise.streaming import jobs as stream_jobs
+
+    table, checkpoint = _stream_dirs(spark, "unposted_captures", data_dir)
+    captures, postings = f"{table}_captures", f"{table}_postings"
+    stream_jobs.run_to_end(alerts.start_captures(_arriving_table(spark, data_dir, GATEWAY), captures, f"{checkpoint}_captures"))
+    stream_jobs.run_to_end(alerts.start_postings(_arriving_table(spark, data_dir, CMS), postings, f"{checkpoint}_postings"))
+    return alerts.unposted_captures(spark, captures, postings, CLOSING.replace(tzinfo=None))
+
+
 def stream_payment_recon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-payment figures kept current by a restartable stream over arriving actions."""
     from settlewise.streaming import jobs as stream_jobs

@@ -578,6 +578,36 @@ FEED_LATENESS_SQL = _with("""
          max(CASE WHEN us IS NOT NULL THEN delay END) AS delay_max
   FROM delays GROUP BY report_group, transaction_date""")
 
+STREAM_UNPOSTED_CAPTURES_SQL = _with("""
+  SELECT row_id, reference, payment_id, settlement_amount, action_date_utc, action_date_utc + INTERVAL 7 DAY AS due_at
+  FROM gw_flags g
+  WHERE settlement_amount > 0 AND reference <> '' AND action_date_utc + INTERVAL 7 DAY <= TIMESTAMP '2024-10-01 00:00:00'
+    AND NOT EXISTS (SELECT 1 FROM clean_cms c WHERE c.target_number = g.reference
+                    AND c.trans_date BETWEEN g.action_date_utc - INTERVAL 7 DAY AND g.action_date_utc + INTERVAL 7 DAY)""")
+
+
+def _arrived_by_closing(sql: str) -> str:
+    """The same SQL over the feed rows that had arrived at the end of the period."""
+    closing = "received_at <= TIMESTAMPTZ '2024-10-01 00:00:00+00'"
+    for table, arrivals in (("gl_lines", "gl_arrivals"), ("txn_log", "txn_arrivals"), ("cms_postings", "cms_arrivals")):
+        sql = sql.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE row_id IN (SELECT row_id FROM {arrivals} WHERE {closing}))")
+    return sql.replace("FROM gateway_actions", f"FROM (SELECT * FROM gateway_actions WHERE {closing})")
+
+
+_MATCH_COLUMNS = (
+    "gl", "checkout", "transactions", "cms", "gl_amount", "checkout_amount", "transactions_amount", "cms_amount", "available_count", "match_status",
+)
+RUN_CHANGES_SQL = f"""
+  SELECT coalesce(a.match_key, b.match_key) AS match_key,
+         CASE WHEN b.match_key IS NULL THEN 'Added' WHEN a.match_key IS NULL THEN 'Removed' ELSE 'Changed' END AS change,
+         CASE WHEN a.match_key IS NULL OR b.match_key IS NULL THEN []
+              ELSE list_filter([{', '.join(f"CASE WHEN a.{c} <> b.{c} THEN '{c}' END" for c in _MATCH_COLUMNS)}], lambda x: x IS NOT NULL) END
+           AS changed_columns,
+         b.match_status AS status_before, a.match_status AS status_after
+  FROM ({_with("SELECT * FROM labelled")}) a
+  FULL JOIN ({_arrived_by_closing(_with("SELECT * FROM labelled"))}) b ON a.match_key = b.match_key
+  WHERE a.match_key IS NULL OR b.match_key IS NULL OR {' OR '.join(f'a.{c} <> b.{c}' for c in _MATCH_COLUMNS)}"""
+
 # Same rows as the per-feed totals with the grand total; the order is checked by tests.
 ORDERED_REPORT_SQL = SOURCE_GRAND_TOTAL_SQL
 

@@ -98,11 +98,12 @@ def table_dir(bundle_dir: str, table: str) -> str:
     return os.path.join(bundle_dir, table)
 
 
-def write_table(df: DataFrame, bundle_dir: str, table: str, order_by=None) -> int:
+def write_table(df: DataFrame, bundle_dir: str, table: str, order_by=None, partition_by: tuple[str, ...] = ()) -> int:
     """Overwrite one table of a bundle and return the number of rows written.
 
     ``order_by`` sorts the written rows (a global sort by range partitioning),
-    for tables that are read by people in order. The row count is observed
+    for tables that are read by people in order. Rows with the same values of
+    ``partition_by`` get a folder of their own. The row count is observed
     while the write runs, so it costs no extra job.
     """
     path = table_dir(bundle_dir, table)
@@ -110,7 +111,7 @@ def write_table(df: DataFrame, bundle_dir: str, table: str, order_by=None) -> in
     # Observe after the sort: a global sort first samples its input in a
     # separate pass, which must not add to the count.
     out = df.orderBy(*order_by) if order_by else df
-    out.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    out.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return int(observed.get["rows"])
 
 

@@ -62,3 +62,22 @@ def test_first_runs_equal_trying_every_run():
                 if (total := totals[j + 1] - totals[i]) in targets and total not in want:
                     want[total] = (i + 1, 100 + i, 100 + j, j - i + 1)
         assert {run[0]: run[1:] for run in pairing.first_runs(captures, captures, targets)} == want
+
+
+def test_worklist_takes_every_leftover_once_with_its_first_explanation(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    near = queries.pair_near_amounts(spark, data_dir).collect()
+    combined = {r.cms_row_id for r in queries.combined_postings(spark, data_dir).collect()}
+    slips = {x for r in queries.mistyped_references(spark, data_dir).collect() for x in (r.reference, r.other_reference)}
+    close = {("t", r.txn_row_id) for r in near} | {("c", r.cms_row_id) for r in near}
+    want = {}
+    for r in queries.pair_postings(spark, data_dir).filter("status != 'Paired'").collect():
+        side = ("t", r.txn_row_id) if r.txn_row_id is not None else ("c", r.cms_row_id)
+        want[side] = (
+            "Small Difference" if side in close else "Several Captures" if side[0] == "c" and side[1] in combined
+            else "Mistyped Reference" if r.reference in slips else "Unexplained"
+        )
+    rows = queries.exception_worklist(spark, data_dir).collect()
+    found = {("t", r.txn_row_id) if r.txn_row_id is not None else ("c", r.cms_row_id): r.explanation for r in rows}
+    assert len(rows) == len(found) and found == want and len(set(want.values())) == 4
+    assert all(r.age_days is None if r.transaction_date is None else r.age_days == (queries.REPORT_DATE - r.transaction_date).days for r in rows)

@@ -174,3 +174,29 @@ def test_upsert_survives_a_stopped_write_and_a_replay_and_null_keys_are_keys(spa
     upsert(change, 1, table, ["day"])  # a replayed batch
     got = collections.Counter(tuple(r) for r in read_upserted(spark, table).select("day", "n").collect())
     assert got == collections.Counter([(None, 10), ("2024-08-01", 2), ("2024-08-02", 30), ("2024-08-03", 4)])
+
+
+def test_a_late_posting_withdraws_the_alert_and_restarts_repeat_nothing(spark):
+    from settlewise.streaming import alerts
+
+    base = tempfile.mkdtemp(prefix="settlewise-alerts-")
+    capture = {"action_type": "Capture", "response_description": "Approved", "amount": "5", "action_date_utc": "2024-08-10 12:00:00"}
+    captures = [dict(capture, row_id=i, reference=r) for i, r in enumerate(["edge", "late", "never", "far", "never", None])]
+    captures.append(dict(capture, row_id=9, reference="never", action_date_utc="2024-09-30 00:00:00"))
+    # Exactly seven days later still counts, a minute more does not.
+    postings = [("edge", "17/08/24 12:00"), ("far", "17/08/24 12:01"), ("far", "3/08/24 11:59"), ("never", "pending")]
+    arrivals = [
+        ("gateway_actions", captures[:4]), ("cms_postings", [{"row_id": i, "target_number": r, "trans_date": t} for i, (r, t) in enumerate(postings)]),
+        ("gateway_actions", captures[4:]), ("cms_postings", [{"row_id": 10, "target_number": "late ", "trans_date": "4/08/24 0:00"}]),
+    ]
+    until, found = datetime.datetime(2024, 10, 1), []
+    for step, (name, rows) in enumerate(arrivals):
+        raw_feed(spark, name, rows).write.parquet(os.path.join(base, name, f"part{step}"))
+        for table, start in (("gateway_actions", alerts.start_captures), ("cms_postings", alerts.start_postings)):
+            if os.path.isdir(os.path.join(base, table)):
+                source = jobs.arriving(spark, os.path.join(base, table) + "/*", raw_feed(spark, table, [{}]).schema)
+                jobs.run_to_end(start(source, os.path.join(base, f"{table}_kept"), os.path.join(base, f"{table}_progress")))
+        if step:
+            kept = [os.path.join(base, f"{table}_kept") for table in ("gateway_actions", "cms_postings")]
+            found.append(sorted(r.row_id for r in alerts.unposted_captures(spark, *kept, until).collect()))
+    assert found == [[1, 2, 3], [1, 2, 3, 4], [2, 3, 4]]
