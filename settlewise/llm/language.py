@@ -13,6 +13,7 @@ labels are not learned from. With no labelled row at all, everything is ``und``.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
@@ -35,7 +36,9 @@ FAMILIES = {
 }
 
 BUCKETS = 4096
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+# Signs that are no letters; fractions and raised or circled numbers among them, which Python counts as parts of words.
+_NUMBERS = "".join(c for c in map(chr, range(0x80, sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+_NOT_LETTERS = re.compile(rf"[\W\d_{_NUMBERS}]+")
 
 
 def family_of(lang: str) -> str:
