@@ -39,7 +39,8 @@ def url_path(url: Column) -> Column:
 
 def _segments(path: str) -> list[str]:
     """Path pieces, each with the slash that ends it: ``/en/a`` is ``/``, ``en/``, ``a``."""
-    return [s for s in path.replace("/", "/\n").split("\n") if s]
+    *closed, last = path.split("/")
+    return [f"{s}/" for s in closed] + [last] * bool(last)
 
 
 class UrlTrie:
