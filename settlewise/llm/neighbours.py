@@ -112,6 +112,17 @@ def usable_vectors(rows: DataFrame, vector: str) -> Column:
     return F.coalesce((F.size(v) > 0) & finite & F.exists(v, lambda x: x != 0), F.lit(False))
 
 
+def within_range(vector: str) -> Column:
+    """The vector times a power of two that brings its largest component near one.
+
+    Its direction stays exactly the same, and squares neither overflow nor vanish.
+    """
+    v = F.col(vector).cast("array<double>")
+    size = F.floor(F.log2(F.array_max(F.transform(v, lambda x: F.abs(x)))))
+    factor = F.pow(F.lit(2.0), -F.greatest(F.lit(-1000), F.least(F.lit(1000), size)))
+    return F.transform(v, lambda x: x * factor)
+
+
 def build_index(vectors: DataFrame, id: str, vector: str, parts: int = PARTS, sample_rows: int = SAMPLE_ROWS) -> PartitionIndex | None:
     """Fit on about ``sample_rows`` distinct vectors, picked by a hash of the vector so that copies count once."""
     usable = vectors.filter(usable_vectors(vectors, vector))
@@ -123,7 +134,7 @@ def build_index(vectors: DataFrame, id: str, vector: str, parts: int = PARTS, sa
         return None
     draw = F.pmod(F.xxhash64(vector), F.lit(1_000_000)) / 1_000_000
     sample = usable.filter((F.size(vector) == top["length"]) & (draw < sample_rows / top["distinct"]))
-    rows = sample.select(F.col(vector).cast("array<double>").alias("v")).distinct().toArrow().column("v")
+    rows = sample.select(within_range(vector).alias("v")).distinct().toArrow().column("v")
     flat = rows.combine_chunks().flatten().to_numpy(zero_copy_only=False)
     return fit_partitions(flat.reshape(-1, top["length"]), parts) if len(flat) else PartitionIndex(
         np.zeros((top["length"] + 1, 1)), top["length"], 1
@@ -166,7 +177,7 @@ def search(
     if index is None:
         return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, {id} long, score double")
     usable = vectors.filter(usable_vectors(vectors, vector) & (F.size(vector) == index.length))
-    usable = usable.select(F.col(id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"), queries.alias("asks"))
+    usable = usable.select(F.col(id).cast("long").alias("id"), within_range(vector).alias("v"), queries.alias("asks"))
 
     @F.pandas_udf("array<int>")
     def route(column):
