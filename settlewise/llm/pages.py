@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 WINDOW = 3
 SURGE = 80
 
+# A tag, comment or quoted value without an end reaches to the end of the page, so no part of a page is read twice.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^\"'>])*)>"
-    r"|<[!?/][^>]*>",
+    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z)|[^\"'>])*+)(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)",
     re.I | re.S,
 )
 _SPACE = re.compile(r"\s+")
@@ -55,23 +56,27 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\
 _BESIDE = re.compile(r"(?<![\w-])(?:has|with|without|no)[_-][\w-]+", re.I)
 # A section named by its title, such as related-work, is told by the last word of the name.
 _FIRST_WORDS = re.compile(r"[\w-]+[_-](?=\w)")
+_COMPOUND = re.compile(r"[_-]")
 # Elements that hold the parts of one text.
 CONTAINERS = frozenset("article div main section td".split())
 
 
-def _is_boilerplate(tag: str, attrs: str, open_tags: list[str]) -> bool:
+def _is_boilerplate(tag: str, attrs: str, open_tags: list[str], by_name: bool) -> bool:
     if tag in BOILERPLATE or (tag == "header" and "article" not in open_tags):
         return True
-    if not attrs or tag in ("html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"):
+    # Names of elements within a line say how words look, not what the text is.
+    if not by_name or not attrs or tag not in BLOCKS or tag in ("html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"):
         return False
     names = _BESIDE.sub(" ", " ".join(" ".join(m) for m in _NAMES.findall(attrs)))
+    if tag == "p":  # a paragraph has to be named so outright
+        names = " ".join(name for name in names.split() if not _COMPOUND.search(name))
     return bool(BOILERPLATE_NAMES.search(_FIRST_WORDS.sub("", names) if tag == "section" else names))
 
 
-def page_lines(html: str) -> tuple[list[str], list[int], list[int]]:
+def page_lines(html: str, by_name: bool = True) -> tuple[list[str], list[int], list[int]]:
     """The page's lines, how much text outside links each has and the number of its article or else container.
 
-    A left-out part is a run of empty lines.
+    A left-out part is a run of empty lines. With ``by_name`` off, parts are left out by their tags only.
     """
     lines, weights, homes = [], [], []
     containers: list[tuple[int, str, int]] = []
@@ -119,8 +124,10 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[int]]:
         elif tag not in VOID and not token["attrs"].endswith("/"):
             if tag == "p" and open_tags and open_tags[-1] == "p":
                 open_tags.pop()
+                if len(open_tags) < skipped:  # the paragraph left out ends where the next begins
+                    skipped = 0
             open_tags.append(tag)
-            if not skipped and _is_boilerplate(tag, token["attrs"], open_tags[:-1]):
+            if not skipped and _is_boilerplate(tag, token["attrs"], open_tags[:-1], by_name):
                 end_line()
                 lines.extend([""] * WINDOW)
                 weights.extend([0] * WINDOW)
@@ -138,6 +145,8 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[int]]:
 def main_text(html: str | None) -> str:
     """Text of the article, blocks joined by two newlines, character references decoded and white space collapsed."""
     lines, weights, homes = page_lines(html) if html else ([], [], [])
+    if html and not any(lines):  # a name that marks other parts elsewhere stands on the whole text here
+        lines, weights, homes = page_lines(html, by_name=False)
     # Stretches of lines between the empty runs.
     stretches, start = [], None
     for i, line in enumerate([*lines, ""]):
