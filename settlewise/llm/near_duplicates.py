@@ -21,13 +21,14 @@ and are a class of their own each. Repeated rows of a doc_id count once.
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlewise.llm.words import mix, runs, word_hashes
@@ -40,6 +41,8 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 5
 # Draws of leaders, which bring most links cheaply; the join by rare runs finds the others.
 DRAWS = 2
+# Texts or pairs that a Python task takes at a time.
+ROWS_PER_BATCH = 1000
 
 # Ranks are cut at powers of two; each range of ranks holds darts of its own.
 _EDGES = np.concatenate([[0.0], 2.0 ** np.arange(-10, 41)])
@@ -246,11 +249,28 @@ def _rare_run_pairs(texts: DataFrame, similarity: float) -> DataFrame:
     return met.select(F.least("x.text_id", "y.text_id").alias("a"), F.greatest("x.text_id", "y.text_id").alias("b")).distinct()
 
 
+@contextlib.contextmanager
+def _rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Send at most so many rows at once to Python while jobs run, as long texts make large batches."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``class_id``, the least doc_id of its class, for every document.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are not read.
     """
+    with _rows_per_batch(documents.sparkSession, ROWS_PER_BATCH):
+        return _classes(documents, similarity)
+
+
+def _classes(documents: DataFrame, similarity: float) -> DataFrame:
     shared_dir(documents.sparkSession)
     documents = documents.select("doc_id", "text")
     signed = banded_signatures(documents).checkpoint()
@@ -332,7 +352,9 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
             "bucket", F.array_distinct(F.transform("_leaders", lambda x: F.struct(x.text_id.alias("text_id"), x.class_id.alias("class_id")))).alias("_leaders")
         ).checkpoint()
         others = F.filter("_leaders", lambda x: x.class_id != F.col("class_id"))
-        met = members.join(leaders, "bucket").select("text_id", F.explode(others).alias("leader"))
+        # Buckets of a text often have the same leaders, so each text gets its leaders once.
+        met = members.join(leaders, "bucket").groupBy("text_id").agg(F.array_distinct(F.flatten(F.collect_set(others))).alias("_met"))
+        met = met.select("text_id", F.explode("_met").alias("leader"))
         still_open = buckets.join(leaders.select("bucket"), "bucket", "left_semi")
         new = new_links(met.select(F.least("text_id", "leader.text_id").alias("a"), F.greatest("text_id", "leader.text_id").alias("b")).distinct())
         if new.isEmpty():
