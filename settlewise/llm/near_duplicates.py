@@ -217,11 +217,12 @@ def _shared_buckets(keys: DataFrame) -> DataFrame:
 def _orders(draw: int) -> list[Column]:
     """Random orders of a bucket's texts, each of which gives a leader.
 
-    By the first, the buckets of a group tend to have the same leader; the others
-    are each bucket's own. Each draw has four times as many, up to 64, as the links still
-    missing are those of texts with ever fewer of them.
+    By the first, all buckets of a group tend to have the same leader, so the first
+    draw uses it alone and links most of a large group with one comparison per text.
+    The others are each bucket's own. Each later draw has four times as many, up
+    to 64, as the links still missing are those of texts with ever fewer of them.
     """
-    own = [F.xxhash64(F.lit(draw), F.lit(i), "text_id", "bucket") for i in range(4 ** min(draw, 3) - 1)]
+    own = [F.xxhash64(F.lit(draw), F.lit(i), "text_id", "bucket") for i in range(4 ** min(draw - 1, 3) - 1)]
     return [F.xxhash64(F.lit(draw), "text_id"), *own]
 
 
