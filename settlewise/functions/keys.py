@@ -11,7 +11,7 @@ from settlewise import MONEY
 from settlewise.functions.numbers import zero
 from settlewise.functions.text import _col, strip_text
 
-# Length of a contract reference such as 401-T-80475676.
+# Length of a contract reference such as 401-T-12345678.
 PREFIX_LENGTH = 14
 
 # A contract reference inside free text: three digits, a letter, then digits.

@@ -42,13 +42,13 @@ def test_clean_text_turns_no_break_spaces_into_spaces(spark):
 
 
 def test_coerce_number(spark):
-    got = _one_col(spark, ["1e3", "1,146.00", "(5)", None, "inf", " 12.34565 ", "-7", "unknown"], coerce_number)
+    got = _one_col(spark, ["1e3", "1,357.00", "(5)", None, "inf", " 12.34565 ", "-7", "unknown"], coerce_number)
     assert got == [Decimal("1000"), 0, 0, 0, 0, Decimal("12.3457"), Decimal("-7"), 0]
 
 
 def test_parse_amount_removes_separators_and_quotes(spark):
-    got = _one_col(spark, ['"1,146.00"', "2.350,00", "-50.00", None], parse_amount)
-    assert got == [Decimal("1146"), Decimal("2.35"), Decimal("-50"), 0]
+    got = _one_col(spark, ['"1,357.00"', "2.350,00", "-50.00", None], parse_amount)
+    assert got == [Decimal("1357"), Decimal("2.35"), Decimal("-50"), 0]
 
 
 def test_coerce_timestamp_iso_forms_only(spark):
@@ -87,9 +87,9 @@ def test_parse_dayfirst_timestamp(spark):
 
 
 def test_extract_reference(spark):
-    vals = ["pay 401-t-80475676::x", "abc::401-T-1", "1401-T-9", "::x", None, "401-T-٣٤٥::x"]
+    vals = ["pay 401-t-12345678::x", "abc::401-T-1", "1401-T-9", "::x", None, "401-T-٣٤٥::x"]
     got = _one_col(spark, vals, lambda c: extract_reference(clean_text(c)))
-    assert got == ["401-T-80475676", "ABC", "401-T-9", "", "", "401-T-٣٤٥"]
+    assert got == ["401-T-12345678", "ABC", "401-T-9", "", "", "401-T-٣٤٥"]
 
 
 def test_source_group_case_sensitive(spark):
