@@ -298,7 +298,7 @@ def reconcile_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the written ``match_status_all`` table: one labelled row per
     payment reference with flags, amounts per feed and feed count.
     """
-    write_reportbundles.new_run(spark, data_dir)
+    write_report_bundle(spark, data_dir)
     run = bundles.current_run(spark, "presence", _source(spark, data_dir, *FEEDS))
     return bundles.read_table(spark, run, "match_status_all").select(*presence.LABELLED_COLUMNS)
 
