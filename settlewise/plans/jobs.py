@@ -8,7 +8,7 @@ from a short lineage. Jobs return one row per written table with its row count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlewise.operators import chain as chain_ops
@@ -320,3 +320,28 @@ def land_feed_tables(export_files: DataFrame, landing_dir: str) -> dict[str, Dat
         bundles.write_table(exports.feed_table(landed, feed, first_days if feed in books else None), landing_dir, table)
         tables[table] = prepare_feed(bundles.read_table(spark, landing_dir, table), table)
     return tables
+
+
+def import_folder(spark: SparkSession, folder: str, bundle_dir: str) -> DataFrame:
+    """Land and match every export file found in ``folder``, whatever its name or place.
+
+    Writes ``told_files`` (each file's feed, told from its content), ``set_aside`` (files
+    that fit no feed, with the reason), the four raw feed tables and the presence
+    bundle of the landed rows. Returns one row per file with the rows landed from it.
+    """
+    from settlewise.sources import folders
+
+    files = folders.read_folder(spark, folder)
+    bundles.write_table(folders.tell_feeds(files), bundle_dir, "told_files")
+    told = bundles.read_table(spark, bundle_dir, "told_files")
+    bundles.write_table(told.filter(F.col("feed").isNull()).drop("feed"), bundle_dir, "set_aside")
+    fitting = files.join(told.filter(F.col("feed").isNotNull()).select("file_name", "feed"), "file_name")
+    tables = land_feed_tables(fitting, bundle_dir)
+    run_presence_job(*[tables[name] for name in ("gl_lines", "gateway_actions", "txn_log", "cms_postings")], bundle_dir)
+    landed = None
+    for table in tables.values():
+        rows = table.groupBy(F.col("export_file").alias("file_name")).agg(F.count(F.lit(1)).alias("data_rows"))
+        landed = rows if landed is None else landed.unionByName(rows)
+    return told.join(landed, "file_name", "left").select(
+        "file_name", "feed", "length", F.coalesce("data_rows", F.lit(0).cast("bigint")).alias("data_rows")
+    )
