@@ -711,3 +711,13 @@ def stream_presence_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     stream_jobs.run_to_end(stream_presence.start_presence(changes, table, checkpoint))
     return read_upserted(spark, table).select(*presence.LABELLED_COLUMNS)
+
+
+def stream_close_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gateway settlement closed day by day as actions arrive; what comes after a day's close is an adjustment."""
+    from settlewise.streaming import daily_close
+    from settlewise.streaming import jobs as stream_jobs
+
+    table, checkpoint = _stream_dirs(spark, "close_days", data_dir)
+    stream_jobs.run_to_end(daily_close.start_daily_close(_arriving_table(spark, data_dir, GATEWAY), table, checkpoint))
+    return daily_close.day_figures(spark, table)

@@ -455,6 +455,15 @@ FROM (SELECT row_id, trim(split_part({_DESC}, '::', 1), {_WS}) AS head FROM gl_r
 # The streams end with exactly the batch reports' rows.
 STREAM_CHECKOUT_DAILY_SQL = CHECKOUT_DAILY_SQL
 STREAM_PAYMENT_RECON_SQL = PAYMENT_RECON_SQL
+# A day closes at the end of the day after it.
+_ON_TIME = "coalesce(epoch_us(received_at) <= epoch_us(CAST(action_date + 2 AS TIMESTAMP)), false)"
+STREAM_CLOSE_DAYS_SQL = _with(
+    f"""SELECT action_date, count(*) FILTER (WHERE {_ON_TIME}) AS closed_rows,
+       {_money_sum(f'CASE WHEN {_ON_TIME} THEN settlement_amount END')} AS closed_amount,
+       count(*) FILTER (WHERE NOT {_ON_TIME}) AS adjustment_rows,
+       {_money_sum(f'CASE WHEN NOT {_ON_TIME} THEN settlement_amount END')} AS adjustment_amount
+FROM gw_flags GROUP BY action_date"""
+)
 STREAM_PRESENCE_MATRIX_SQL = RECONCILE_PRESENCE_SQL
 
 # Rows the chain job writes, by their identifying columns; the written table
