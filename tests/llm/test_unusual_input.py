@@ -50,3 +50,22 @@ def test_very_small_and_large_vectors_are_found(spark):
     found = neighbours.search(vectors, F.col("id") < 3, neighbours.build_index(vectors, "id", "v"), "id", "v", k=2).collect()
     nearest = {r.query_id: r.id for r in found if r["rank"] == 1}
     assert set(nearest) == {0, 1, 2} and nearest[1] in (0, 2) and all(0 < r.score <= 1 + 1e-12 for r in found)
+
+
+MENU = "<div><div><a href=/>Home</a></div><div><a href=/news>News</a></div><div><a href=/about>About us</a></div></div>"
+NOTICE = "<div>We use cookies to improve your visit. <b>Fine</b></div>"
+
+
+@pytest.mark.parametrize("article", [
+    f"<div><h1>Head</h1><div>By A. Writer</div><p>{LONG}</p><p>{LONG}</p><p>The end.</p></div>",
+    f"<div><div><h1>Head</h1></div><div>By A. Writer</div><div><p>{LONG}</p></div><div>{LONG}</div><div>The end.</div></div>",
+])
+def test_text_begins_at_the_surge_and_ends_at_the_dive_without_any_names(article):
+    # Made-up page: menu and notice are plain elements beside the article.
+    want = "\n\n".join(["Head", "By A. Writer", LONG.strip(), LONG.strip(), "The end."])
+    assert pages.main_text(f"<body><div>{MENU}{NOTICE}{article}{NOTICE}{MENU}</div></body>") == want
+
+
+def test_text_without_a_container_keeps_its_short_lines():
+    html = f"<body>{MENU}<h1>Head</h1><p>By A. Writer</p><p>{LONG}</p><p>The end.</p><p><a href=/s>Source</a></p>{MENU}</body>"
+    assert pages.main_text(html) == "\n\n".join(["Head", "By A. Writer", LONG.strip(), "The end.", "Source"])
