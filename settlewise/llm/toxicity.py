@@ -9,8 +9,9 @@ Terms are the distinct lower-case words of the whole text and their first four,
 five and six letters, which catch the inflected and joined forms of an insult.
 A term that occurs twice or four times counts as further terms, since a stem may
 be harmless once. All are hashed to 64 bits.
-A bounded sample of labelled rows is used to fit, one of each group of copies, as
-copies would make any of their words look telling. In it, terms that go with the
+A bounded sample of labelled rows is used to fit. All of its rows count, but those
+that resemble others count less, so that a group of copies weighs as much as one
+text and does not make any of its words look telling. All terms that go with the
 label more or less often than chance allows (by the G-test) take part, so the
 thousands of other words of a long text add no noise. The fitted machine
 is small and travels with the tasks. Null and empty texts get the score of a
@@ -61,14 +62,17 @@ class ToxicityModel:
 
 
 def telling_terms(
-    rows: list[np.ndarray], labels: np.ndarray, min_rows: int = 3, least: float = 15.0, most: int = 500
+    rows: list[np.ndarray], labels: np.ndarray, shares: np.ndarray, min_rows: float = 2.5, least: float = 15.0
 ) -> np.ndarray:
-    """Hashes of up to ``most`` terms whose share of labelled rows differs clearly from chance by the G-test."""
+    """Hashes of the terms whose share of labelled rows differs clearly from chance by the G-test.
+
+    A row counts as much as its entry in ``shares`` says.
+    """
     terms, which = np.unique(np.concatenate(rows), return_inverse=True)
-    label_of = np.repeat(labels, [len(r) for r in rows])
-    with_term = np.bincount(which, minlength=len(terms)).astype(float)
-    toxic_with = np.bincount(which, weights=label_of, minlength=len(terms))
-    n, toxic = len(rows), labels.sum()
+    lengths = [len(r) for r in rows]
+    with_term = np.bincount(which, weights=np.repeat(shares, lengths), minlength=len(terms))
+    toxic_with = np.bincount(which, weights=np.repeat(shares * labels, lengths), minlength=len(terms))
+    n, toxic = shares.sum(), (shares * labels).sum()
 
     def part(seen, expected):
         return np.where(seen > 0, seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9)), 0)
@@ -80,27 +84,37 @@ def telling_terms(
         + part(n - with_term - toxic + toxic_with, (n - with_term) * (n - toxic) / n)
     )
     g[with_term < min_rows] = 0
-    chosen = np.argsort(-g, kind="stable")[:most]
-    return terms[np.sort(chosen[g[chosen] >= least])]
+    return terms[g >= least]
 
 
 def fit_machine(
-    rows: list[np.ndarray], labels: np.ndarray, factors: int = 4, steps: int = 150, l2: float = 1e-4, seed: int = 7
+    rows: list[np.ndarray],
+    labels: np.ndarray,
+    shares: np.ndarray | None = None,
+    factors: int = 4,
+    steps: int = 150,
+    l2: float = 1e-4,
+    seed: int = 7,
 ) -> ToxicityModel:
-    """Fit the machine on distinct term hashes per row by gradient steps on the log loss."""
+    """Fit the machine on distinct term hashes per row by gradient steps on the log loss.
+
+    Rows count by their ``shares``, or all alike.
+    """
     if not len(labels) or labels.min() == labels.max():
         return ToxicityModel(bias=4.0 if len(labels) and labels[0] else -4.0)
-    terms = telling_terms(rows, labels)
+    shares = np.ones(len(labels)) if shares is None else shares
+    terms = telling_terms(rows, labels, shares)
     x = np.stack([np.isin(terms, r) for r in rows]).astype(np.float32) if len(terms) else np.zeros((len(rows), 0), np.float32)
     rng = np.random.default_rng(seed)
-    base = labels.mean()
+    shares = shares / shares.sum()
+    base = float(shares @ labels)
     params = [np.array([np.log(base / (1 - base))]), np.zeros(len(terms)), rng.normal(0, 0.05, (len(terms), factors))]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
     for step in range(1, steps + 1):
         bias, w, v = params
         xv = x @ v
         pairs = 0.5 * (xv**2 - x @ v**2).sum(1)
-        error = (_sigmoid(bias + x @ w + pairs) - labels) / len(labels)
+        error = (_sigmoid(bias + x @ w + pairs) - labels) * shares
         xe = x * error[:, None]
         grads = [np.array([error.sum()]), xe.sum(0) + l2 * w, xe.T @ xv - xe.sum(0)[:, None] * v + l2 * v]
         for i, g in enumerate(grads):
@@ -118,15 +132,20 @@ def _sketch(hashes: np.ndarray) -> bytes:
     return b"".join(mix(found + np.uint64(i)).min(initial=2**64 - 1).tobytes() for i in range(8)) if len(found) else b""
 
 
-def _without_copies(sketches: list[bytes]) -> list[int]:
-    """Row numbers of the first text of each group of copies."""
-    seen, kept = set(), []
-    for row, sketch in enumerate(sketches):
-        marks = {(i, sketch[i : i + 8]) for i in range(0, len(sketch), 8)}
-        if not marks & seen:
-            kept.append(row)
-        seen |= marks
-    return kept
+def row_shares(sketches: list[bytes]) -> np.ndarray:
+    """How much each row counts: 1 over the number of rows like it, itself included.
+
+    Two rows agree in as many parts of their sketches as they share runs of words, so
+    a half-alike row adds about a half to that number. The order of rows has no say.
+    """
+    alike = np.zeros(len(sketches))
+    whole = np.array([len(s) > 0 for s in sketches], bool)
+    if whole.any():
+        parts = np.stack([np.frombuffer(s, np.uint64) for s in sketches if s])
+        for part in parts.T:
+            _, which, times = np.unique(part, return_inverse=True, return_counts=True)
+            alike[whole] += times[which] / parts.shape[1]
+    return 1 / np.maximum(alike, 1)
 
 
 def fit_toxicity_model(
@@ -154,9 +173,10 @@ def fit_toxicity_model(
             })
 
     rows = sample.mapInArrow(hashed, "toxic int, terms binary, sketch binary").toArrow()
-    rows = rows.take(pa.array(_without_copies(rows.column("sketch").to_pylist()), pa.int64()))
-    terms = [np.frombuffer(t, np.uint64) for t in rows.column("terms").to_pylist()]
-    return fit_machine(terms, np.array(rows.column("toxic").to_pylist(), float))
+    # In a fixed order, so that sums come out alike however the table is partitioned.
+    rows = sorted(zip(*(rows.column(c).to_pylist() for c in ("terms", "toxic", "sketch"))))
+    terms = [np.frombuffer(t, np.uint64) for t, _, _ in rows]
+    return fit_machine(terms, np.array([toxic for _, toxic, _ in rows], float), row_shares([sketch for _, _, sketch in rows]))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
