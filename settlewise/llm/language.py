@@ -37,20 +37,29 @@ FAMILIES = {
 
 BUCKETS = 4096
 # Signs that are no letters; fractions and raised or circled numbers among them, which Python counts as parts of words.
-_NUMBERS = "".join(c for c in map(chr, range(0x80, sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-_NOT_LETTERS = re.compile(rf"[\W\d_{_NUMBERS}]+")
+_NUMBERS = [c for c in map(chr, range(0x80, sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha()]
+_NOT_LETTERS = re.compile(rf"[\W\d_{''.join(c for c in _NUMBERS if c <= '\uffff')}]+")
+# The numbers above U+FFFF make a set that is slow to search, so only texts with such characters meet it.
+_HIGH = re.compile("[\U00010000-\U0010ffff]")
+_NOT_LETTERS_HIGH = re.compile(rf"[\W\d_{''.join(_NUMBERS)}]+")
 
 
 def family_of(lang: str) -> str:
     return next((family for family, members in FAMILIES.items() if lang in members), lang)
 
 
+def letters_only(text: str) -> str:
+    """The lower-case text with one blank for every stretch of signs that are no letters, none at its ends."""
+    letters = _NOT_LETTERS.sub(" ", text.lower())
+    return (_NOT_LETTERS_HIGH.sub(" ", letters) if _HIGH.search(letters) else letters).strip()
+
+
 def trigram_vector(text: str | None) -> np.ndarray | None:
     """Unit vector of the square roots of hashed letter-trigram counts; None without a letter.
 
     Trigrams are of UTF-8 bytes of the lower-case text, each word between blanks.
     """
-    letters = _NOT_LETTERS.sub(" ", text.lower()).strip() if text else ""
+    letters = letters_only(text) if text else ""
     if not letters:
         return None
     b = np.frombuffer(f" {letters} ".encode("utf-8", "replace"), np.uint8).astype(np.uint32)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import io
 import os
 import random
+import re
+import timeit
 from collections import Counter
 
 import numpy as np
@@ -57,6 +59,17 @@ def test_language_of_many_copies_is_learned(spark):
     assert model.predict("bad cab dab")[0] == "en"
 
 
+def test_letters_are_found_about_as_fast_as_plain_word_characters():
+    text = " ".join(made_up_words(1, 40_000)) + " é\u00bd\u2460 中"
+
+    def seconds(f):
+        return min(timeit.repeat(lambda: f(text), number=1, repeat=5))
+
+    assert seconds(language.letters_only) < 6 * seconds(lambda t: re.sub(r"[\W\d_]+", " ", t.lower()))
+    # Numbers of all planes part words, letters of all planes belong to them.
+    assert language.letters_only("1 A\u00bdb\U00010107 \U0001d7d8c\U00010428d_") == "a b c\U00010428d"
+
+
 def test_toxicity_learns_pairs():
     # "grob" is harmless alone and so is "volk"; only together are they marked.
     rng = random.Random(5)
