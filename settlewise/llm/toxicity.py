@@ -32,6 +32,8 @@ from settlewise.llm.words import mix, runs, word_hashes
 
 THRESHOLD = 0.7
 STEMS = (4, 5, 6)
+# Parts in which the terms of the labelled rows are counted.
+HASH_PARTS = 16
 
 
 def _sigmoid(z):
@@ -66,25 +68,30 @@ def telling_terms(
 ) -> np.ndarray:
     """Hashes of the terms whose share of labelled rows differs clearly from chance by the G-test.
 
-    A row counts as much as its entry in ``shares`` says.
+    A row counts as much as its entry in ``shares`` says. Terms are counted one part
+    of their hashes after another, since counting takes several times the room of the
+    terms themselves.
     """
-    terms, which = np.unique(np.concatenate(rows), return_inverse=True)
-    lengths = [len(r) for r in rows]
-    with_term = np.bincount(which, weights=np.repeat(shares, lengths), minlength=len(terms))
-    toxic_with = np.bincount(which, weights=np.repeat(shares * labels, lengths), minlength=len(terms))
     n, toxic = shares.sum(), (shares * labels).sum()
 
-    def part(seen, expected):
+    def term(seen, expected):
         return np.where(seen > 0, seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9)), 0)
 
-    g = 2 * (
-        part(toxic_with, with_term * toxic / n)
-        + part(with_term - toxic_with, with_term * (n - toxic) / n)
-        + part(toxic - toxic_with, (n - with_term) * toxic / n)
-        + part(n - with_term - toxic + toxic_with, (n - with_term) * (n - toxic) / n)
-    )
-    g[with_term < min_rows] = 0
-    return terms[g >= least]
+    found = []
+    for part in range(HASH_PARTS):
+        pieces = [r[r % np.uint64(HASH_PARTS) == part] for r in rows]
+        terms, which = np.unique(np.concatenate(pieces), return_inverse=True)
+        lengths = [len(p) for p in pieces]
+        with_term = np.bincount(which, weights=np.repeat(shares, lengths), minlength=len(terms))
+        toxic_with = np.bincount(which, weights=np.repeat(shares * labels, lengths), minlength=len(terms))
+        g = 2 * (
+            term(toxic_with, with_term * toxic / n)
+            + term(with_term - toxic_with, with_term * (n - toxic) / n)
+            + term(toxic - toxic_with, (n - with_term) * toxic / n)
+            + term(n - with_term - toxic + toxic_with, (n - with_term) * (n - toxic) / n)
+        )
+        found.append(terms[(g >= least) & (with_term >= min_rows)])
+    return np.sort(np.concatenate(found))
 
 
 def fit_machine(

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import timeit
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -70,6 +71,18 @@ def test_letters_are_found_about_as_fast_as_plain_word_characters():
     assert language.letters_only("1 A\u00bdb\U00010107 \U0001d7d8c\U00010428d_") == "a b c\U00010428d"
 
 
+def test_telling_terms_are_counted_in_little_memory():
+    rng = np.random.default_rng(1)
+    rows = [np.unique(np.append(rng.integers(0, 2**63, 5000, np.uint64), np.uint64(7 + i % 2))) for i in range(400)]
+    labels = np.arange(400) % 2.0
+    tracemalloc.start()
+    found = toxicity.telling_terms(rows, labels, np.ones(400))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == [7, 8]
+    assert peak < sum(r.nbytes for r in rows)
+
+
 def test_toxicity_learns_pairs():
     # "grob" is harmless alone and so is "volk"; only together are they marked.
     rng = random.Random(5)
