@@ -698,7 +698,7 @@ def stream_presence_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     from settlewise.streaming import presence as stream_presence
     from settlewise.streaming.upsert import read_upserted
 
-    table, checkpoint = _stream_dirs(spark, "presence_matrix", data_dir)
+    table, checkpoint = _stream_dirs(spark, "presence_match", data_dir)
     deltas_dir, deltas_checkpoint = f"{table}_ledger_deltas", f"{checkpoint}_ledger_deltas"
     ledger = _arriving_table(spark, data_dir, LEDGER)
     stream_jobs.run_to_end(stream_presence.start_ledger_deltas(ledger, deltas_dir, deltas_checkpoint))

@@ -39,6 +39,11 @@ def upserter(table_dir: str, keys: Sequence[str]):
     return write
 
 
+def earlier_batches(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
+    """All rows that batches before ``batch_id`` wrote; None for the first batch."""
+    return spark.read.parquet(table_dir).filter(F.col(BATCH) < batch_id) if batch_id else None
+
+
 def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest row of every key. Each task sends at most one row per key to the shuffle."""
     newest = Window.partitionBy(KEY).orderBy(F.desc(BATCH))
