@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlewise import MONEY
@@ -179,13 +179,35 @@ def first_runs(starts: Sequence[tuple], ends: Sequence[tuple], targets: set[Deci
                 yield amount, place, row_id, end[3], end[0] - place + 1
 
 
+# Most captures of a reference that are compared with each other directly.
+FEW_CAPTURES = 50
+
+
+def runs_of_few(captures: DataFrame, targets: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Every run of two or more captures that adds up to a target, for references with few captures."""
+    upto = Window.partitionBy("reference").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    placed = captures.select(
+        "reference", "row_id", F.row_number().over(Window.partitionBy("reference").orderBy(*order)).cast("bigint").alias("place"),
+        F.sum("settlement_amount").over(upto).alias("total"), "settlement_amount",
+    )
+    capture = F.struct("place", "row_id", "total", (F.col("total") - F.col("settlement_amount")).alias("before"))
+    gathered = placed.groupBy("reference").agg(F.collect_list(capture).alias("all"))
+    starts = gathered.join(targets, "reference").select("reference", "settl_amount", "all", F.explode("all").alias("start"))
+    ends = F.filter("all", lambda e: (e["total"] - F.col("start.before") == F.col("settl_amount")) & (e["place"] > F.col("start.place")))
+    return starts.select("reference", "settl_amount", "start", F.explode(ends).alias("end")).select(
+        "reference", "settl_amount", "start.place", F.col("start.row_id").alias("first_row_id"), F.col("end.row_id").alias("last_row_id"),
+        (F.col("end.place") - F.col("start.place") + 1).alias("captures"),
+    )
+
+
 def combined_postings(checkout: DataFrame, cms: DataFrame) -> DataFrame:
     """Card-system postings that settle several gateway captures of a reference in one sum, and the captures they cover.
 
     Takes the clean feeds. A run of captures adds up to a posting when two running
     totals of the reference differ by its amount. Totals are cut into stretches as
     wide as the reference's largest posting, so a run reaches at most into the next
-    one and a reference with very many captures spreads over its stretches.
+    one and a reference with very many captures spreads over its stretches. Most
+    references have few captures; theirs are held side by side and compared directly.
     """
     money = F.col("settlement_amount")
     captures = checkout.filter((money > 0) & (F.col("reference") != "")).select("row_id", "reference", "action_id", "action_date_utc", money)
@@ -197,10 +219,12 @@ def combined_postings(checkout: DataFrame, cms: DataFrame) -> DataFrame:
     single = captures.select("reference", money.alias("settl_amount")).distinct()
     open_postings = postings.join(single, ["reference", "settl_amount"], "left_anti")
     targets = open_postings.select("reference", "settl_amount").distinct()
-    widest = targets.groupBy("reference").agg(F.max("settl_amount").alias("width"))
+    sizes = captures.groupBy("reference").agg(F.count(F.lit(1)).alias("_captures"))
+    widest = targets.groupBy("reference").agg(F.max("settl_amount").alias("width")).join(sizes, "reference")
+    few = F.col("_captures") <= FEW_CAPTURES
     order = [F.col("action_date_utc").asc_nulls_last(), F.col("row_id")]
     placed = running_values(
-        captures.join(widest, "reference"), "reference", F.to_date("action_date_utc"), order, {"total": money, "place": F.lit(1)}
+        captures.join(widest.filter(~few), "reference"), "reference", F.to_date("action_date_utc"), order, {"total": money, "place": F.lit(1)}
     ).withColumn("before", F.col("total") - money)
     stretch = {c: F.expr(f"{c} div width") for c in ("before", "total")}
     cut = placed.select(
@@ -221,6 +245,7 @@ def combined_postings(checkout: DataFrame, cms: DataFrame) -> DataFrame:
 
     schema = "reference string, settl_amount decimal(20,4), place bigint, first_row_id bigint, last_row_id bigint, captures bigint"
     runs = cut.groupBy("reference", "stretch").cogroup(wanted.groupBy("of", "part")).applyInPandas(find, schema)
+    runs = runs.unionByName(runs_of_few(captures.join(widest.filter(few & (F.col("_captures") > 1)), "reference"), targets, order))
     first = runs.groupBy("reference", "settl_amount").agg(F.min(F.struct("place", "first_row_id", "last_row_id", "captures")).alias("run"))
     return open_postings.join(first, ["reference", "settl_amount"]).select(
         "cms_row_id", "reference", "settl_amount", "run.first_row_id", "run.last_row_id", "run.captures"

@@ -8,7 +8,8 @@ from decimal import Decimal
 
 import pytest
 
-from settlewise.operators import pairing
+from builders import raw_feed
+from settlewise.operators import feeds, pairing
 from settlewise.plans import queries
 
 
@@ -64,6 +65,23 @@ def test_first_runs_equal_trying_every_run():
         assert {run[0]: run[1:] for run in pairing.first_runs(captures, captures, targets)} == want
 
 
+def test_few_captures_compared_directly_give_the_runs_found_in_stretches(spark, monkeypatch):
+    rng = random.Random(4)
+    captures = [
+        {"reference": f"r{i % 9}", "action_type": "Capture", "response_description": "Approved", "amount": str(rng.randint(1, 9)),
+         "action_date_utc": f"2024-08-0{rng.randint(1, 9)}"}
+        for i in range(60)
+    ]
+    postings = [{"target_number": f"r{i % 9}", "settl_amount": str(rng.randint(2, 40))} for i in range(90)]
+    checkout = feeds.type_checkout(raw_feed(spark, "gateway_actions", captures))
+    cms = feeds.clean_cms(raw_feed(spark, "cms_postings", postings))
+    found = []
+    for few in (50, 0):
+        monkeypatch.setattr(pairing, "FEW_CAPTURES", few)
+        found.append(sorted(map(tuple, pairing.combined_postings(checkout, cms).collect())))
+    assert found[0] == found[1] and len(found[0]) > 9
+
+
 def test_worklist_takes_every_leftover_once_with_its_first_explanation(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     near = queries.pair_near_amounts(spark, data_dir).collect()
