@@ -111,6 +111,8 @@ def test_presence_stream_matches_batch_with_late_lower_row_id(spark):
     deltas = spark.readStream.schema(stream_presence.LEDGER_DELTA_SCHEMA).parquet(table + "_d")
     changes = stream_presence.presence_changes(deltas, src("gateway_actions"), src("txn_log"), src("cms_postings"))
     jobs.run_to_end(stream_presence.start_presence(changes, table, ck))
+    # Memory must not grow with the number of keys, so neither query keeps state.
+    assert not any(os.path.exists(os.path.join(progress, "state")) for progress in (ck, ck + "_d"))
 
     batch_union = presence.union_raw_feeds(*[raw_feed(spark, n, [r for chunk in parts[n] for r in chunk]) for n in parts], with_details=False)
     cols = list(presence.LABELLED_COLUMNS)
