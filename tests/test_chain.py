@@ -118,3 +118,16 @@ def test_forced_salting_on_real_rows_equals_plain_left_join(spark, small_dir):
     )
     cols = ["gl_row_id", "txn_row_id", "cms_row_id", "checkout_row_id"]
     assert Counter(map(tuple, salted.select(*cols).collect())) == Counter(map(tuple, plain.select(*cols).collect()))
+
+
+def test_looking_for_hot_keys_shuffles_neither_side(spark, capsys):
+    left = spark.range(9).selectExpr("id as lid", "cast(id % 3 as string) as lk")
+    right = spark.range(9).selectExpr("id as rid", "cast(id % 4 as string) as rk")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        balanced_left_join(left, right, "lk", "rk", "rid").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 1 and plan.count("BroadcastHashJoin") == 2
