@@ -4,7 +4,9 @@ Two texts are one slip apart (a character replaced, added, left out, or swapped
 with its neighbour) only if they agree once a character is taken out of one or
 of both. Every reference is therefore listed under a hash of each text that is
 one character shorter. References that meet there with an equal amount are
-compared exactly.
+compared exactly. Few can meet in one place, since all of them differ from the
+shorter text in a single character, so each place is gathered and the list is
+made and shuffled once.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import os
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType
 
@@ -71,12 +73,15 @@ def mistyped_references(labelled: DataFrame) -> DataFrame:
     amounts = F.array_distinct(F.filter(F.array(*[F.abs(c) for c in AMOUNT_COLUMNS]), lambda a: a > 0))
     keys = labelled.filter(F.col("match_key") != "").select("match_key", held.alias("held"), amounts.alias("amounts")).filter(F.size("amounts") > 0)
     listed = keys.withColumn("listed", F.explode(_listed_under("match_key"))).withColumn("amount", F.explode("amounts")).drop("amounts")
-    other = listed.select(*[F.col(c).alias(f"other_{c}") for c in listed.columns])
-    meets = (
-        (F.col("listed") == F.col("other_listed")) & (F.col("amount") == F.col("other_amount"))
-        & (F.col("match_key") < F.col("other_match_key")) & (F.col("held").bitwiseAND(F.col("other_held")) == 0)
+    # Most references are alone in their places; these leave before anything is gathered.
+    place = ("listed", "amount")
+    shared = listed.withColumn("_references", F.count(F.lit(1)).over(Window.partitionBy(*place))).filter("_references > 1")
+    gathered = shared.groupBy(*place).agg(F.collect_list(F.struct("match_key", "held")).alias("all"))
+    others = F.filter("all", lambda o: (F.col("one.match_key") < o["match_key"]) & (F.col("one.held").bitwiseAND(o["held"]) == 0))
+    pairs = gathered.select("amount", "all", F.explode("all").alias("one")).select("amount", "one", F.explode(others).alias("other")).select(
+        "one.match_key", F.col("other.match_key").alias("other_match_key"), "one.held", F.col("other.held").alias("other_held"), "amount"
     )
-    met = listed.join(other, meets).groupBy("match_key", "other_match_key", "held", "other_held").agg(F.max("amount").alias("amount"))
+    met = pairs.groupBy("match_key", "other_match_key", "held", "other_held").agg(F.max("amount").alias("amount"))
     return met.filter(_near("match_key", "other_match_key")).select(
         F.col("match_key").alias("reference"), F.col("other_match_key").alias("other_reference"), "amount",
         _status(F.col("held")).alias("match_status"), _status(F.col("other_held")).alias("other_match_status"),

@@ -10,12 +10,12 @@ number joins the key, so each row is used once.
 
 from __future__ import annotations
 
-import bisect
 import datetime
 import heapq
 from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -129,26 +129,33 @@ def pair_near_amounts(paired: DataFrame, tolerance: Decimal = TOLERANCE) -> Data
     tolerance, since no pair reaches over it. Only stretches that hold both
     transactions and postings are gathered, each by itself, and paired closest
     first. A reference with very many rows on one side only is never gathered.
+    Most stretches are one transaction and one posting, which are a pair as they stand.
     """
     row_id = F.coalesce("txn_row_id", "cms_row_id")
     alone = paired.filter((F.col("txn_row_id").isNull() | F.col("cms_row_id").isNull()) & (F.col("reference") != "")).select(
         *PAIRING_KEY, F.col("txn_row_id").isNotNull().alias("is_transaction"), row_id.alias("row_id")
     )
     amounts = alone.groupBy(*PAIRING_KEY).agg(
-        F.bool_or("is_transaction").alias("transactions"), F.bool_or(~F.col("is_transaction")).alias("postings")
+        F.bool_or("is_transaction").alias("transactions"), F.bool_or(~F.col("is_transaction")).alias("postings"), F.count(F.lit(1)).alias("_rows")
     )
     rising = Window.partitionBy("reference").orderBy("amount")
     wide_step = F.coalesce(F.col("amount") - F.lag("amount").over(rising) > F.lit(tolerance), F.lit(False))
     stretches = amounts.withColumn("_wide", wide_step.cast("int")).withColumn("stretch", F.sum("_wide").over(rising))
     whole = Window.partitionBy("reference", "stretch")
     mixed = stretches.withColumn("_mixed", F.bool_or("transactions").over(whole) & F.bool_or("postings").over(whole)).filter("_mixed")
+    sized = mixed.withColumn("_size", F.sum("_rows").over(whole))
 
     def pair(frame: pd.DataFrame) -> pd.DataFrame:
         found = closest_pairs(zip(frame["amount"], frame["is_transaction"], frame["row_id"]), tolerance)
         return pd.DataFrame(list(found), columns=["txn_row_id", "cms_row_id"])
 
-    members = alone.join(mixed.select(*PAIRING_KEY, "stretch"), list(PAIRING_KEY))
-    pairs = members.groupBy("reference", "stretch").applyInPandas(pair, "txn_row_id bigint, cms_row_id bigint")
+    members = alone.join(sized.select(*PAIRING_KEY, "stretch", "_size"), list(PAIRING_KEY))
+    several = members.filter("_size > 2").drop("_size")
+    pairs = several.groupBy("reference", "stretch").applyInPandas(pair, "txn_row_id bigint, cms_row_id bigint")
+    two = members.filter("_size = 2").groupBy("reference", "stretch").agg(
+        *[F.max(F.when(F.col("is_transaction") == side, F.col("row_id"))).alias(key) for key, side in (("txn_row_id", True), ("cms_row_id", False))]
+    )
+    pairs = pairs.unionByName(two.select("txn_row_id", "cms_row_id"))
     sides = {
         name: alone.filter(F.col("is_transaction") == is_transaction).select(F.col("row_id").alias(key), "reference", F.col("amount").alias(name))
         for name, key, is_transaction in (("transaction_amount", "txn_row_id", True), ("posting_amount", "cms_row_id", False))
@@ -160,23 +167,41 @@ def pair_near_amounts(paired: DataFrame, tolerance: Decimal = TOLERANCE) -> Data
 
 # ---------------------------------------------------------------- one posting for several captures
 
+# Units of the last decimal place of money in one.
+UNITS = 10_000
+
+
 def first_runs(starts: Sequence[tuple], ends: Sequence[tuple], targets: set[Decimal]) -> Iterator[tuple]:
     """For each target, the first run of two or more captures that adds up to it.
 
     ``starts`` and ``ends`` are captures as (place, total before, total after, row id), in order.
     """
-    wanted, most = set(targets), max(targets, default=0)
-    totals = [end[2] for end in ends]
-    at = dict(zip(totals, ends))
-    for place, before, after, row_id in starts:
-        low, high = bisect.bisect_right(totals, after), bisect.bisect_right(totals, before + most)
+    if not starts or not targets:
+        return
+    amounts, origin = sorted(targets), starts[0][1]
+    columns = [amounts, [e[2] - origin for e in ends], [s[1] - origin for s in starts], [s[2] - origin for s in starts]]
+    units = [[int(value * UNITS) for value in column] for column in columns]
+    # Whole numbers are compared by the block; sums of two have to fit as well.
+    kind = np.int64 if max(abs(u) for column in units for u in column) < 2**61 else object
+    wanted, totals, befores, afters = [np.array(column, kind) for column in units]
+    open_targets = np.arange(len(amounts))
+    lows, highs = np.searchsorted(totals, afters, "right"), np.searchsorted(totals, befores + wanted[-1], "right")
+    for (place, _, _, row_id), before, low, high in zip(starts, befores, lows, highs):
+        if low >= high:
+            continue
         # Look up whichever is fewer: the amounts looked for, or the runs that are not too large for any of them.
-        sums = wanted if len(wanted) < high - low else [total - before for total in totals[low:high]]
-        for amount in [a for a in sums if a in wanted]:
-            end = at.get(before + amount)
-            if end and end[0] > place:
-                wanted.remove(amount)
-                yield amount, place, row_id, end[3], end[0] - place + 1
+        sums = totals[low:high] - before
+        few, many = (wanted, sums) if len(wanted) < len(sums) else (sums, wanted)
+        at = np.minimum(np.searchsorted(many, few), len(many) - 1)
+        equal = np.flatnonzero(many[at] == few)
+        if len(equal):
+            found, run = (equal, at[equal]) if few is wanted else (at[equal], equal)
+            for target, end in zip(open_targets[found], run):
+                last_place, _, _, last_row_id = ends[low + end]
+                yield amounts[target], place, row_id, last_row_id, last_place - place + 1
+            wanted, open_targets = np.delete(wanted, found), np.delete(open_targets, found)
+            if not len(wanted):
+                return
 
 
 # Most captures of a reference that are compared with each other directly.

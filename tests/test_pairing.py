@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import raw_feed
-from settlewise.operators import feeds, pairing
+from settlewise.operators import feeds, mistyped, pairing
+from settlewise.operators.presence import AMOUNT_COLUMNS
 from settlewise.plans import queries
 
 
@@ -99,3 +102,30 @@ def test_worklist_takes_every_leftover_once_with_its_first_explanation(spark, da
     found = {("t", r.txn_row_id) if r.txn_row_id is not None else ("c", r.cms_row_id): r.explanation for r in rows}
     assert len(rows) == len(found) and found == want and len(set(want.values())) == 4
     assert all(r.age_days is None if r.transaction_date is None else r.age_days == (queries.REPORT_DATE - r.transaction_date).days for r in rows)
+
+
+def test_runs_of_a_reference_with_very_many_captures_are_found_in_blocks():
+    captures = [(i + 1, Decimal(i), Decimal(i + 1), i) for i in range(20_000)]
+    targets = {Decimal(2 * i) + Decimal("0.5") for i in range(1, 5_000)} | {Decimal(7)}
+    began = time.process_time()
+    assert list(pairing.first_runs(captures, captures, targets)) == [(Decimal(7), 1, 0, 6, 7)]
+    assert time.process_time() - began < 10
+
+
+def test_runs_of_amounts_too_large_for_machine_numbers():
+    large = Decimal(10) ** 15
+    captures = [(i + 1, large * i, large * (i + 1), i) for i in range(9)]
+    assert list(pairing.first_runs(captures, captures, {large * 3})) == [(large * 3, 1, 0, 2, 3)]
+
+
+def test_mistyped_references_list_every_reference_once(spark, capsys):
+    labelled = spark.createDataFrame(
+        [("401-T-1", 1, 0, 0, 0, 5), ("401-T-2", 0, 1, 0, 0, 5), ("401-T-12", 0, 0, 1, 0, 5), ("410-T-1", 0, 0, 0, 1, 5), ("401-T-3", 1, 0, 0, 0, 6)],
+        "match_key string, gl int, checkout int, transactions int, cms int, amount int",
+    ).select("match_key", "gl", "checkout", "transactions", "cms", *[F.col("amount").cast("decimal(20,4)").alias(c) for c in AMOUNT_COLUMNS])
+    found = mistyped.mistyped_references(labelled)
+    found.explain()
+    assert capsys.readouterr().out.count("_listed_under(") == 1
+    assert sorted((r.reference, r.other_reference) for r in found.collect()) == [
+        ("401-T-1", "401-T-12"), ("401-T-1", "401-T-2"), ("401-T-1", "410-T-1"), ("401-T-12", "401-T-2"),
+    ]
