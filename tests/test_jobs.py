@@ -84,3 +84,24 @@ def test_ledger_and_transaction_jobs_match_queries(spark, small_dir):
 def test_ordered_report_puts_grand_total_last(spark, small_dir):
     rows = [r.report_name for r in queries.ordered_report(spark, small_dir).collect()]
     assert rows[-1] == "Grand Total" and rows[:-1] == sorted(rows[:-1])
+
+
+def test_stacked_feeds_lie_in_order_over_files_and_are_cleaned_once(spark, small_dir, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(jobs, "ROWS_PER_FILE", 100)
+    out = tempfile.mkdtemp(prefix="settlewise-bundle-")
+    raws = [read_feed(spark, small_dir, n) for n in ("gl_lines", "gateway_actions", "txn_log", "cms_postings")]
+    cleaned = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(row_id):
+        cleaned.add(1)
+        return row_id
+
+    raws[3] = raws[3].withColumn("target_number", F.concat("target_number", F.substring(counted("row_id").cast("string"), 1, 0)))
+    jobs.run_presence_job(*raws, out)
+    assert cleaned.value == raws[3].count()
+    files = sorted(f for f in os.listdir(os.path.join(out, "all_clean_data")) if f.endswith(".parquet"))
+    rows = [tuple(r) for f in files for r in spark.read.parquet(os.path.join(out, "all_clean_data", f)).select("report_name", "source_row_id").collect()]
+    assert rows == sorted(rows) and len(files) > 8
