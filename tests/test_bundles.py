@@ -13,7 +13,7 @@ from settlewise.sources import bundles
 @pytest.fixture
 def tables(small_dir, tmp_path):
     """A copy of the posted settlements, so that a test may change them."""
-    shutil.copy(f"{small_dir}/cms_postings.parquet", tmp_path / "cms_postings.parquet")
+    shutil.copyfile(f"{small_dir}/cms_postings.parquet", tmp_path / "cms_postings.parquet")
     return str(tmp_path)
 
 
