@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 import sys
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
@@ -134,13 +135,16 @@ def fit_language_model(documents: DataFrame, learn_from: Column | None = None, r
             kept = [i for i, v in enumerate(found) if v is not None]
             yield pa.RecordBatch.from_pydict({
                 "lang": batch.column("lang").take(pa.array(kept, pa.int32())),
-                "vector": pa.array([found[i].astype(np.float16).tobytes() for i in kept], pa.binary()),
+                # Most counts are zero, so little of a vector is left to send.
+                "vector": pa.array([zlib.compress(found[i].astype(np.float16).tobytes(), 1) for i in kept], pa.binary()),
             })
 
     rows = sample.mapInArrow(vectors, "lang string, vector binary").toArrow().to_pydict()
     if not rows["lang"]:
         return LanguageModel()
-    x = np.frombuffer(b"".join(rows["vector"]), np.float16).reshape(-1, BUCKETS).astype(np.float32)
+    x = np.empty((len(rows["vector"]), BUCKETS), np.float32)
+    for i, vector in enumerate(rows["vector"]):
+        x[i] = np.frombuffer(zlib.decompress(vector), np.float16)
     langs = np.array(rows["lang"])
     model = LanguageModel()
     for lang in sorted(set(rows["lang"])):

@@ -13,13 +13,15 @@ A bounded sample of labelled rows is used to fit. All of its rows count, but tho
 that resemble others count less, so that a group of copies weighs as much as one
 text and does not make any of its words look telling. All terms that go with the
 label more or less often than chance allows (by the G-test) take part, so the
-thousands of other words of a long text add no noise. The fitted machine
+thousands of other words of a long text add no noise. Terms are counted in tasks, and
+only those that tell reach the driver, which fits the machine. The fitted machine
 is small and travels with the tasks. Null and empty texts get the score of a
 text without any known term. Null labels are not learned from.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -29,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlewise.llm.words import mix, runs, word_hashes
+from settlewise.sources.bundles import shared_dir
 
 THRESHOLD = 0.7
 STEMS = (4, 5, 6)
@@ -63,6 +66,32 @@ class ToxicityModel:
         return float(_sigmoid(self.bias + float(self.weights[known].sum()) + pairs))
 
 
+def _parts(terms: np.ndarray) -> list[np.ndarray]:
+    """The terms of a row by the part of the hashes that they fall into."""
+    part = terms % np.uint64(HASH_PARTS)
+    return [terms[part == i] for i in range(HASH_PARTS)]
+
+
+def _telling(rows: list[np.ndarray], labels: np.ndarray, shares: np.ndarray, min_rows: float = 2.5, least: float = 15.0) -> np.ndarray:
+    """``telling_terms``, all counted at once."""
+    n, toxic = shares.sum(), (shares * labels).sum()
+
+    def term(seen, expected):
+        return np.where(seen > 0, seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9)), 0)
+
+    terms, which = np.unique(np.concatenate(rows), return_inverse=True)
+    lengths = [len(r) for r in rows]
+    with_term = np.bincount(which, weights=np.repeat(shares, lengths), minlength=len(terms))
+    toxic_with = np.bincount(which, weights=np.repeat(shares * labels, lengths), minlength=len(terms))
+    g = 2 * (
+        term(toxic_with, with_term * toxic / n)
+        + term(with_term - toxic_with, with_term * (n - toxic) / n)
+        + term(toxic - toxic_with, (n - with_term) * toxic / n)
+        + term(n - with_term - toxic + toxic_with, (n - with_term) * (n - toxic) / n)
+    )
+    return terms[(g >= least) & (with_term >= min_rows)]
+
+
 def telling_terms(
     rows: list[np.ndarray], labels: np.ndarray, shares: np.ndarray, min_rows: float = 2.5, least: float = 15.0
 ) -> np.ndarray:
@@ -72,32 +101,15 @@ def telling_terms(
     of their hashes after another, since counting takes several times the room of the
     terms themselves.
     """
-    n, toxic = shares.sum(), (shares * labels).sum()
-
-    def term(seen, expected):
-        return np.where(seen > 0, seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9)), 0)
-
-    found = []
-    for part in range(HASH_PARTS):
-        pieces = [r[r % np.uint64(HASH_PARTS) == part] for r in rows]
-        terms, which = np.unique(np.concatenate(pieces), return_inverse=True)
-        lengths = [len(p) for p in pieces]
-        with_term = np.bincount(which, weights=np.repeat(shares, lengths), minlength=len(terms))
-        toxic_with = np.bincount(which, weights=np.repeat(shares * labels, lengths), minlength=len(terms))
-        g = 2 * (
-            term(toxic_with, with_term * toxic / n)
-            + term(with_term - toxic_with, with_term * (n - toxic) / n)
-            + term(toxic - toxic_with, (n - with_term) * toxic / n)
-            + term(n - with_term - toxic + toxic_with, (n - with_term) * (n - toxic) / n)
-        )
-        found.append(terms[(g >= least) & (with_term >= min_rows)])
-    return np.sort(np.concatenate(found))
+    parts = ([r[r % np.uint64(HASH_PARTS) == part] for r in rows] for part in range(HASH_PARTS))
+    return np.sort(np.concatenate([_telling(part, labels, shares, min_rows, least) for part in parts]))
 
 
 def fit_machine(
     rows: list[np.ndarray],
     labels: np.ndarray,
     shares: np.ndarray | None = None,
+    terms: np.ndarray | None = None,
     factors: int = 4,
     steps: int = 150,
     l2: float = 1e-4,
@@ -105,12 +117,12 @@ def fit_machine(
 ) -> ToxicityModel:
     """Fit the machine on distinct term hashes per row by gradient steps on the log loss.
 
-    Rows count by their ``shares``, or all alike.
+    Rows count by their ``shares``, or all alike. ``terms`` are those to learn from, sorted; the telling ones if not given.
     """
     if not len(labels) or labels.min() == labels.max():
         return ToxicityModel(bias=4.0 if len(labels) and labels[0] else -4.0)
     shares = np.ones(len(labels)) if shares is None else shares
-    terms = telling_terms(rows, labels, shares)
+    terms = telling_terms(rows, labels, shares) if terms is None else terms
     x = np.stack([np.isin(terms, r) for r in rows]).astype(np.float32) if len(terms) else np.zeros((len(rows), 0), np.float32)
     rng = np.random.default_rng(seed)
     shares = shares / shares.sum()
@@ -155,6 +167,11 @@ def row_shares(sketches: list[bytes]) -> np.ndarray:
     return 1 / np.maximum(alike, 1)
 
 
+def _in_order(rows: pa.Table) -> list[tuple]:
+    """The rows in a fixed order, so that sums come out alike however the table is partitioned."""
+    return sorted(zip(*(c.to_pylist() for c in rows.columns), strict=True))
+
+
 def fit_toxicity_model(
     documents: DataFrame, labels: DataFrame, learn_from: Column | None = None, max_rows: int = 8_000
 ) -> ToxicityModel:
@@ -173,17 +190,43 @@ def fit_toxicity_model(
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
+            labels = batch.column("toxic").cast(pa.int32())
+            terms = [text_terms(t) for t in texts]
+            sketches = [_sketch(word_hashes(t)) for t in texts]
+            rows = zip(labels.to_pylist(), terms, sketches, strict=True)
+            yield pa.RecordBatch.from_pydict({
+                "row": pa.array([hashlib.blake2b(t.tobytes() + s, digest_size=16, salt=str(y).encode()).digest() for y, t, s in rows], pa.binary()),
+                "toxic": labels,
+                "terms": pa.array([[p.tobytes() for p in _parts(t)] for t in terms], pa.list_(pa.binary())),
+                "sketch": pa.array(sketches, pa.binary()),
+            })
+
+    shared_dir(documents.sparkSession)
+    rows = sample.mapInArrow(hashed, "row binary, toxic int, terms array<binary>, sketch binary").checkpoint()
+    marks = _in_order(rows.select("row", "toxic", "sketch").toArrow())
+    labels = np.array([toxic for _, toxic, _ in marks], float)
+    if not len(labels) or labels.min() == labels.max():
+        return fit_machine([], labels)
+    shares = row_shares([sketch for _, _, sketch in marks])
+    share_of = {row: share for (row, _, _), share in zip(marks, shares, strict=True)}
+
+    def tell(part: pa.Table) -> pa.Table:
+        found = _in_order(part.select(["row", "toxic", "terms"]))
+        toxic, weights = np.array([y for _, y, _ in found], float), np.array([share_of[row] for row, _, _ in found])
+        return pa.table({"term": _telling([np.frombuffer(t, np.uint64) for _, _, t in found], toxic, weights).view(np.int64)})
+
+    parts = rows.select("row", "toxic", F.posexplode("terms").alias("part", "terms"))
+    telling = np.sort(parts.groupBy("part").applyInArrow(tell, "term bigint").toArrow().column("term").to_numpy().view(np.uint64))
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = [np.frombuffer(b"".join(parts), np.uint64) for parts in batch.column("terms").to_pylist()]
             yield pa.RecordBatch.from_pydict({
-                "toxic": batch.column("toxic").cast(pa.int32()),
-                "terms": pa.array([text_terms(t).tobytes() for t in texts], pa.binary()),
-                "sketch": pa.array([_sketch(word_hashes(t)) for t in texts], pa.binary()),
+                "row": batch.column("row"), "terms": pa.array([t[np.isin(t, telling)].tobytes() for t in terms], pa.binary()),
             })
 
-    rows = sample.mapInArrow(hashed, "toxic int, terms binary, sketch binary").toArrow()
-    # In a fixed order, so that sums come out alike however the table is partitioned.
-    rows = sorted(zip(*(rows.column(c).to_pylist() for c in ("terms", "toxic", "sketch"))))
-    terms = [np.frombuffer(t, np.uint64) for t, _, _ in rows]
-    return fit_machine(terms, np.array([toxic for _, toxic, _ in rows], float), row_shares([sketch for _, _, sketch in rows]))
+    found = _in_order(rows.select("row", "terms").mapInArrow(known, "row binary, terms binary").toArrow())
+    return fit_machine([np.frombuffer(terms, np.uint64) for _, terms in found], labels, shares, telling)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
